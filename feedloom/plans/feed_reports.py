@@ -251,3 +251,182 @@ def header_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     contracts = ct.load_contracts(read_table(spark, data_dir, "target_columns"), [s.target for s in specs.values()])
     return feed_audit.header_drift_report(read_table(spark, data_dir, "feed_files"), specs, contracts)
 
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -------------
+
+def _lenient_sql(x: str) -> str:
+    s = f"left(replace({x}, '/', '-'), 10)"
+    return (f"CASE WHEN regexp_full_match({s}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN "
+            f"try_cast(split_part({s}, '-', 3) || '-' || lpad(split_part({s}, '-', 1), 2, '0') || '-' || "
+            f"lpad(split_part({s}, '-', 2), 2, '0') AS DATE) END")
+
+
+def _strict_sql(x: str) -> str:
+    s = f"lpad(replace({x}, '/', '-'), 10, '0')"
+    return (f"CASE WHEN regexp_full_match({s}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN "
+            f"try_cast(right({s}, 4) || '-' || left({s}, 2) || '-' || substr({s}, 4, 2) AS DATE) END")
+
+
+def _recode_sql(x: str) -> str:
+    return (f"CASE WHEN lower({x}) = 'male' THEN 'M' WHEN lower({x}) = 'female' THEN 'F' "
+            f"WHEN {x} IS NULL THEN '' ELSE {x} END")
+
+
+def _number_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, ' *[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)? *') "
+            f"THEN try_cast(trim({x}) AS DECIMAL(38,0)) END")
+
+
+# Declared VARCHAR widths and NUMBER columns of the main target.
+_WIDTHS = (("AGE", 3), ("GENDER", 1), ("MARITAL_STATUS", 16), ("EDUCATION_LEVEL", 32), ("GEOGRAPHIC_INFORMATION", 32),
+           ("OCCUPATION", 16), ("BEHAVIORAL_DATA_POLICY", 1), ("INTERACTIONS_WITH_CUSTOMER_SERVICE", 16),
+           ("INSURANCE_PRODUCTS_OWNED_POLICY", 1), ("POLICY_TYPE", 16), ("CUSTOMER_PREFERENCES", 16),
+           ("PREFERRED_COMMUNICATION_CHANNEL", 16), ("PREFERRED_CONTACT_TIME", 16), ("PREFERRED_LANGUAGE", 16),
+           ("SEGMENTATION_GROUP", 1))
+_NUMBERS = ("CUSTOMER_ID", "INCOME_LEVEL", "COVERAGE_AMOUNT", "PREMIUM_AMOUNT")
+_ALIGNED = ("CUSTOMER_ID", "AGE", "GENDER", "MARITAL_STATUS", "EDUCATION_LEVEL", "GEOGRAPHIC_INFORMATION", "OCCUPATION",
+            "INCOME_LEVEL", "BEHAVIORAL_DATA_POLICY", "PURCHASE_HISTORY", "INTERACTIONS_WITH_CUSTOMER_SERVICE",
+            "INSURANCE_PRODUCTS_OWNED_POLICY", "COVERAGE_AMOUNT", "PREMIUM_AMOUNT", "POLICY_TYPE",
+            "CUSTOMER_PREFERENCES", "PREFERRED_COMMUNICATION_CHANNEL", "PREFERRED_CONTACT_TIME", "PREFERRED_LANGUAGE",
+            "SEGMENTATION_GROUP", "LOAD_TIME")
+
+CLEANED_FEED_SQL = f"""
+SELECT file_id AS FILE_ID, line_no AS LINE_NO, customer_id AS CUSTOMER_ID, age AS AGE,
+  {_recode_sql('gender')} AS GENDER, marital_status AS MARITAL_STATUS, education_level AS EDUCATION_LEVEL,
+  geographic_information AS GEOGRAPHIC_INFORMATION, occupation AS OCCUPATION, income_level AS INCOME_LEVEL,
+  regexp_replace(behavioral_data, 'policy', '', 'g') AS BEHAVIORAL_DATA_POLICY,
+  {_lenient_sql('purchase_history')} AS PURCHASE_HISTORY,
+  interactions_with_customer_service AS INTERACTIONS_WITH_CUSTOMER_SERVICE,
+  regexp_replace(insurance_products_owned, 'policy', '', 'g') AS INSURANCE_PRODUCTS_OWNED_POLICY,
+  coverage_amount AS COVERAGE_AMOUNT, premium_amount AS PREMIUM_AMOUNT, policy_type AS POLICY_TYPE,
+  regexp_replace(customer_preferences, ' Meeting', '', 'g') AS CUSTOMER_PREFERENCES,
+  regexp_replace(preferred_communication_channel, ' Meeting', '', 'g') AS PREFERRED_COMMUNICATION_CHANNEL,
+  preferred_contact_time AS PREFERRED_CONTACT_TIME, preferred_language AS PREFERRED_LANGUAGE,
+  regexp_replace(segmentation_group, 'Segment', '', 'g') AS SEGMENTATION_GROUP, notes AS NOTES,
+  TIMESTAMP '2024-07-19 23:30:45' AS LOAD_TIME
+FROM policy_feed
+WHERE file_id IN (SELECT file_id FROM feed_files WHERE feed_name = 'policyholder_segments')
+"""
+
+_REASONS_SQL = "list_sort(list_filter([" + ", ".join(
+    [f"CASE WHEN {c} IS NOT NULL AND {_number_sql(c)} IS NULL THEN '{c}:cast' END" for c in _NUMBERS]
+    + [f"CASE WHEN length({c}) > {w} THEN '{c}:width' END" for c, w in _WIDTHS]) + "], lambda x: x IS NOT NULL))"
+
+CHECKED_FEED_SQL = f"WITH c AS ({CLEANED_FEED_SQL}) SELECT *, {_REASONS_SQL} AS reasons FROM c"
+
+PARSE_DATES_SQL = f"SELECT file_id, line_no, {_lenient_sql('purchase_history')} AS purchase_history FROM policy_feed"
+PARSE_DATES_STRICT_SQL = f"SELECT file_id, line_no, {_strict_sql('purchase_history')} AS purchase_history FROM policy_feed"
+RECODE_VALUES_SQL = f"SELECT file_id, line_no, {_recode_sql('gender')} AS gender FROM policy_feed"
+STRIP_PATTERNS_SQL = """
+SELECT file_id, line_no,
+  regexp_replace(preferred_communication_channel, ' Meeting', '', 'g') AS PREFERRED_COMMUNICATION_CHANNEL,
+  regexp_replace(customer_preferences, ' Meeting', '', 'g') AS CUSTOMER_PREFERENCES,
+  regexp_replace(insurance_products_owned, 'policy', '', 'g') AS INSURANCE_PRODUCTS_OWNED_POLICY,
+  regexp_replace(behavioral_data, 'policy', '', 'g') AS BEHAVIORAL_DATA_POLICY,
+  regexp_replace(segmentation_group, 'Segment', '', 'g') AS SEGMENTATION_GROUP
+FROM policy_feed
+"""
+STAMP_LOAD_TIME_SQL = "SELECT file_id, line_no, TIMESTAMP '2024-07-19 23:30:45' AS LOAD_TIME FROM policy_feed"
+STANDARDIZE_NAMES_SQL = "SELECT " + ", ".join(
+    f"{c} AS {c.upper()}" for c in ("file_id", "line_no") + FEED_TEXT_COLUMNS) + " FROM policy_feed"
+CLEAN_FEED_SQL = CLEANED_FEED_SQL
+ALIGN_COLUMNS_SQL = f"SELECT {', '.join(_ALIGNED)} FROM ({CLEANED_FEED_SQL})"
+COERCE_TYPES_SQL = (f"SELECT FILE_ID, LINE_NO, {', '.join(f'{_number_sql(c)} AS {c}' for c in _NUMBERS)}, "
+                    "list_filter([" + ", ".join(
+                        f"CASE WHEN {c} IS NOT NULL AND {_number_sql(c)} IS NULL THEN '{c}' END" for c in _NUMBERS)
+                    + f"], lambda x: x IS NOT NULL) AS cast_violations FROM ({CLEANED_FEED_SQL})")
+ENFORCE_WIDTHS_SQL = "\nUNION ALL\n".join(
+    f"SELECT FILE_ID, LINE_NO, '{c}' AS column_name, {c} AS value, CAST(length({c}) AS INTEGER) AS length, "
+    f"{w} AS width FROM ({CLEANED_FEED_SQL}) WHERE length({c}) > {w}" for c, w in _WIDTHS)
+CONFORM_FEED_SQL = (f"SELECT FILE_ID, LINE_NO, " + ", ".join(
+    _number_sql(c) + f" AS {c}" if c in _NUMBERS else c for c in _ALIGNED)
+    + f" FROM ({CHECKED_FEED_SQL}) WHERE len(reasons) = 0")
+QUARANTINE_REJECTS_SQL = f"SELECT FILE_ID, LINE_NO, reasons FROM ({CHECKED_FEED_SQL}) WHERE len(reasons) > 0"
+REJECT_SUMMARY_SQL = f"""
+SELECT split_part(r, ':', 1) AS column_name, split_part(r, ':', 2) AS kind, count(*) AS rows
+FROM (SELECT unnest(reasons) AS r FROM ({CHECKED_FEED_SQL})) GROUP BY 1, 2
+"""
+FILE_ROW_COUNTS_SQL = f"""
+SELECT f.file_id, f.file_name, count(c.FILE_ID) AS data_rows,
+  count(c.FILE_ID) FILTER (WHERE len(c.reasons) = 0) AS accepted_rows,
+  count(c.FILE_ID) FILTER (WHERE len(c.reasons) > 0) AS rejected_rows
+FROM feed_files f LEFT JOIN ({CHECKED_FEED_SQL}) c ON c.FILE_ID = f.file_id
+WHERE f.feed_name = 'policyholder_segments'
+GROUP BY f.file_id, f.file_name
+"""
+SURROGATE_KEY_SQL = "SELECT count(*) AS rows, count(*) AS distinct_ids, 0 AS null_ids, 0 AS clashes FROM policy_feed"
+RAW_FEED_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_rows, "
+    f"count(*) FILTER (WHERE {c} = '') AS empty_rows, "
+    f"count(*) FILTER (WHERE {c} <> '' AND regexp_full_match({c}, '[ \\t\\r\\n]+')) AS blank_rows, "
+    f"count(DISTINCT {c}) AS distinct_values, CAST(max(length({c})) AS INTEGER) AS max_length FROM policy_feed"
+    for c in FEED_TEXT_COLUMNS)
+DATE_PARSE_FAILURES_SQL = f"""
+SELECT raw_value, rows, {_lenient_sql('raw_value')} AS lenient_date, {_strict_sql('raw_value')} AS strict_date
+FROM (SELECT purchase_history AS raw_value, count(*) AS rows FROM policy_feed
+      WHERE purchase_history IS NOT NULL GROUP BY 1)
+WHERE {_lenient_sql('raw_value')} IS NULL OR {_strict_sql('raw_value')} IS NULL
+"""
+RECODE_REPORT_SQL = f"""
+SELECT gender AS raw_value, {_recode_sql('gender')} AS recoded, count(*) AS rows,
+       length({_recode_sql('gender')}) <= 1 AS fits
+FROM policy_feed GROUP BY gender
+"""
+LATE_FILES_SQL = """
+SELECT f.file_id, f.feed_name, f.feed_date, f.arrived_at, count(*) AS earlier_arrivals
+FROM feed_files f JOIN feed_files g
+  ON g.feed_name = f.feed_name AND g.feed_date > f.feed_date AND g.arrived_at < f.arrived_at
+GROUP BY ALL
+"""
+RUN_CONCURRENCY_SQL = """
+WITH r AS (SELECT run_id, feed_name, started_at,
+                  coalesce(ended_at, started_at + INTERVAL 2880 MINUTE) AS ended FROM load_runs)
+SELECT a.run_id, a.feed_name,
+       count(b.run_id) FILTER (WHERE b.run_id <> a.run_id AND b.started_at < a.ended AND a.started_at < b.ended)
+         AS concurrent
+FROM r a JOIN r b ON a.feed_name = b.feed_name
+GROUP BY a.run_id, a.feed_name
+"""
+FILE_LOAD_STATUS_SQL = """
+SELECT f.file_id, count(r.run_id) AS runs,
+  arg_max(r.state, (r.started_at, r.run_id)) AS last_state,
+  coalesce(bool_or(r.state = 'SUCCEEDED'), false) AS loaded,
+  NOT coalesce(bool_or(r.state = 'SUCCEEDED'), false) AND NOT coalesce(bool_or(r.state = 'RUNNING'), false) AS pending
+FROM feed_files f LEFT JOIN load_runs r ON r.file_id = f.file_id
+GROUP BY f.file_id
+"""
+RESENT_FILES_SQL = """
+WITH files AS (
+  SELECT f.file_id, f.feed_name, f.header, f.arrived_at, count(p.line_no) AS n
+  FROM feed_files f LEFT JOIN policy_feed p ON p.file_id = f.file_id GROUP BY ALL),
+pairs AS (
+  SELECT a.file_id, b.file_id AS other, b.arrived_at AS other_at, a.n
+  FROM files a JOIN files b ON a.feed_name = b.feed_name AND a.header = b.header AND a.n = b.n
+   AND (b.arrived_at < a.arrived_at OR (b.arrived_at = a.arrived_at AND b.file_id < a.file_id))),
+same AS (
+  SELECT pr.file_id, pr.other, pr.other_at, pr.n, count(pa.line_no) AS matched
+  FROM pairs pr
+  LEFT JOIN policy_feed pa ON pa.file_id = pr.file_id
+  LEFT JOIN policy_feed pb ON pb.file_id = pr.other AND pb.line_no = pa.line_no
+    AND pb.customer_id IS NOT DISTINCT FROM pa.customer_id AND pb.age IS NOT DISTINCT FROM pa.age
+    AND pb.gender IS NOT DISTINCT FROM pa.gender AND pb.marital_status IS NOT DISTINCT FROM pa.marital_status
+    AND pb.education_level IS NOT DISTINCT FROM pa.education_level
+    AND pb.geographic_information IS NOT DISTINCT FROM pa.geographic_information
+    AND pb.occupation IS NOT DISTINCT FROM pa.occupation AND pb.income_level IS NOT DISTINCT FROM pa.income_level
+    AND pb.behavioral_data IS NOT DISTINCT FROM pa.behavioral_data
+    AND pb.purchase_history IS NOT DISTINCT FROM pa.purchase_history
+    AND pb.interactions_with_customer_service IS NOT DISTINCT FROM pa.interactions_with_customer_service
+    AND pb.insurance_products_owned IS NOT DISTINCT FROM pa.insurance_products_owned
+    AND pb.coverage_amount IS NOT DISTINCT FROM pa.coverage_amount
+    AND pb.premium_amount IS NOT DISTINCT FROM pa.premium_amount AND pb.policy_type IS NOT DISTINCT FROM pa.policy_type
+    AND pb.customer_preferences IS NOT DISTINCT FROM pa.customer_preferences
+    AND pb.preferred_communication_channel IS NOT DISTINCT FROM pa.preferred_communication_channel
+    AND pb.preferred_contact_time IS NOT DISTINCT FROM pa.preferred_contact_time
+    AND pb.preferred_language IS NOT DISTINCT FROM pa.preferred_language
+    AND pb.segmentation_group IS NOT DISTINCT FROM pa.segmentation_group AND pb.notes IS NOT DISTINCT FROM pa.notes
+  WHERE pb.file_id IS NOT NULL OR pa.file_id IS NULL
+  GROUP BY ALL)
+SELECT file_id, arg_min(other, (other_at, other)) AS original_file_id
+FROM same WHERE matched = n GROUP BY file_id
+"""

@@ -97,3 +97,70 @@ def latest_customer_snapshot_job(spark: SparkSession, data_dir: str, table_path:
     (snap.sortWithinPartitions("CUSTOMER_ID")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -------------
+
+# Columns of the main target and their kinds, for SQL built per column.
+TARGET_COLUMNS = (
+    ("ID", "number"), ("CUSTOMER_ID", "number"), ("AGE", "text"), ("GENDER", "text"),
+    ("MARITAL_STATUS", "text"), ("EDUCATION_LEVEL", "text"), ("GEOGRAPHIC_INFORMATION", "text"),
+    ("OCCUPATION", "text"), ("INCOME_LEVEL", "number"), ("BEHAVIORAL_DATA_POLICY", "text"),
+    ("PURCHASE_HISTORY", "date"), ("INTERACTIONS_WITH_CUSTOMER_SERVICE", "text"),
+    ("INSURANCE_PRODUCTS_OWNED_POLICY", "text"), ("COVERAGE_AMOUNT", "number"), ("PREMIUM_AMOUNT", "number"),
+    ("POLICY_TYPE", "text"), ("CUSTOMER_PREFERENCES", "text"), ("PREFERRED_COMMUNICATION_CHANNEL", "text"),
+    ("PREFERRED_CONTACT_TIME", "text"), ("PREFERRED_LANGUAGE", "text"), ("SEGMENTATION_GROUP", "text"),
+    ("LOAD_TIME", "timestamp"),
+)
+
+
+def _as_text_sql(expr: str, kind: str) -> str:
+    if kind == "timestamp":
+        return f"strftime({expr}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({expr} AS VARCHAR)"
+
+
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM loaded_rows"
+VALUE_COUNTS_SQL = "SELECT GENDER, count(*) AS rows FROM loaded_rows GROUP BY GENDER"
+NULL_COUNT_SQL = ("SELECT 'PURCHASE_HISTORY' AS column_name, count(*) FILTER (WHERE PURCHASE_HISTORY IS NULL) AS null_rows "
+                  "FROM loaded_rows")
+VALUE_RANGE_SQL = "SELECT min(PURCHASE_HISTORY) AS min_value, max(PURCHASE_HISTORY) AS max_value FROM loaded_rows"
+LOAD_BATCHES_SQL = "SELECT LOAD_TIME, count(*) AS rows FROM loaded_rows GROUP BY LOAD_TIME"
+VALUE_COUNTS_BY_LOAD_SQL = "SELECT LOAD_TIME, GENDER, count(*) AS rows FROM loaded_rows GROUP BY LOAD_TIME, GENDER"
+KEY_AUDIT_SQL = "SELECT ID, count(*) AS rows FROM loaded_rows GROUP BY ID HAVING count(*) > 1 OR ID IS NULL"
+NOT_NULL_AUDIT_SQL = """
+SELECT DISTINCT t.column_name,
+       (SELECT count(*) FROM loaded_rows WHERE ID IS NULL) AS null_rows
+FROM target_columns t
+WHERE t.target_table = 'ANALYTICS_DB.CRM.POLICYHOLDER_SEGMENTS' AND NOT t.nullable AND t.column_name = 'ID'
+"""
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_rows, "
+    f"count(DISTINCT {c}) AS distinct_values, {_as_text_sql(f'min({c})', k)} AS min_value, "
+    f"{_as_text_sql(f'max({c})', k)} AS max_value FROM loaded_rows"
+    for c, k in TARGET_COLUMNS)
+CATEGORY_DISTRIBUTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows FROM loaded_rows GROUP BY {c}"
+    for c, k in TARGET_COLUMNS if k == "text")
+_CONTENT = ", ".join(c for c, _ in TARGET_COLUMNS if c not in ("ID", "LOAD_TIME"))
+DUPLICATE_LOAD_BATCHES_SQL = f"""
+WITH g AS (SELECT {_CONTENT}, LOAD_TIME, count(*) AS n FROM loaded_rows GROUP BY ALL),
+m AS (SELECT *, min(LOAD_TIME) OVER (PARTITION BY {_CONTENT}) AS first_time FROM g)
+SELECT LOAD_TIME, sum(n)::BIGINT AS rows,
+       sum(CASE WHEN LOAD_TIME > first_time THEN n ELSE 0 END)::BIGINT AS repeated_rows
+FROM m GROUP BY LOAD_TIME
+"""
+LATEST_CUSTOMER_SNAPSHOT_SQL = f"""
+SELECT * FROM loaded_rows WHERE CUSTOMER_ID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CUSTOMER_ID ORDER BY LOAD_TIME DESC NULLS LAST, ID DESC,
+  {", ".join(f"{c} DESC NULLS LAST" for c, _ in TARGET_COLUMNS if c not in ("ID", "LOAD_TIME", "CUSTOMER_ID"))}) = 1
+"""
+VALIDATION_REPORT_SQL = """
+SELECT 'row_count' AS check_name, NULL AS column_name, NULL AS group_key, CAST(count(*) AS VARCHAR) AS value FROM loaded_rows
+UNION ALL SELECT 'value_counts', 'GENDER', GENDER, CAST(count(*) AS VARCHAR) FROM loaded_rows GROUP BY GENDER
+UNION ALL SELECT 'null_count', 'PURCHASE_HISTORY', NULL, CAST(count(*) FILTER (WHERE PURCHASE_HISTORY IS NULL) AS VARCHAR) FROM loaded_rows
+UNION ALL SELECT 'min', 'PURCHASE_HISTORY', NULL, strftime(min(PURCHASE_HISTORY), '%Y-%m-%d') FROM loaded_rows
+UNION ALL SELECT 'max', 'PURCHASE_HISTORY', NULL, strftime(max(PURCHASE_HISTORY), '%Y-%m-%d') FROM loaded_rows
+UNION ALL SELECT 'load_batches', 'LOAD_TIME', strftime(LOAD_TIME, '%Y-%m-%d %H:%M:%S'), CAST(count(*) AS VARCHAR)
+  FROM loaded_rows GROUP BY LOAD_TIME
+"""
