@@ -21,6 +21,12 @@ from feedloom.functions.time import utc_wall_clock
 
 _NUMBER = re.compile(r"^NUMBER\((\d+),\s*0\)$", re.I)
 _VARCHAR = re.compile(r"^VARCHAR\((\d+)\)$", re.I)
+# Declared types without parameters and their Spark types.
+_PLAIN_TYPES = {
+    "DATE": "date", "BOOLEAN": "boolean", "BIGINT": "bigint", "INT": "int", "INTEGER": "int",
+    "SMALLINT": "smallint", "DOUBLE": "double", "FLOAT": "double", "REAL": "float",
+    "STRING": "string", "TEXT": "string", "VARCHAR": "string",
+}
 # Separator for building arrays of names; never part of a declared column name.
 _SEP = "\u001f"
 
@@ -59,14 +65,13 @@ class ColumnSpec:
             return f"decimal({self.precision},0)"
         if self.width is not None:
             return f"varchar({self.width})"
-        if t == "DATE":
-            return "date"
-        if t.startswith("TIMESTAMP_NTZ"):
+        base = t.split("(")[0].strip()
+        if base in _PLAIN_TYPES:
+            return _PLAIN_TYPES[base]
+        if base.startswith("TIMESTAMP_NTZ") or base == "DATETIME":
             return "timestamp_ntz"
-        if t.startswith("TIMESTAMP"):
+        if base.startswith("TIMESTAMP"):
             return "timestamp"
-        if t.startswith("BOOLEAN"):
-            return "boolean"
         raise ValueError(f"unsupported declared type {self.declared_type!r} of {self.name}")
 
     @property
@@ -132,14 +137,16 @@ class AlignReport:
 def default_value(spec: ColumnSpec, now: dt.datetime | None = None) -> Column:
     """The declared default of a column as a literal column of its frame type.
 
-    ``CURRENT_TIMESTAMP()`` is the load's current time in UTC whole seconds,
-    fixed once per run; a quoted text default is that text.
+    ``CURRENT_TIMESTAMP()`` is the load's current time in whole seconds on
+    the session's wall clock, fixed once per run; a quoted text default is
+    that text.
     """
     expr = (spec.default_expr or "").strip()
     if not expr:
         return F.lit(None).cast(spec.frame_type)
     if expr.upper().rstrip("()") in ("CURRENT_TIMESTAMP", "LOCALTIMESTAMP", "SYSDATE"):
-        return utc_wall_clock(now).cast(spec.frame_type)
+        # The load's current time on the session's wall clock, fixed once per run.
+        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), utc_wall_clock(now)).cast(spec.frame_type)
     if len(expr) >= 2 and expr[0] == expr[-1] == "'":
         return F.lit(expr[1:-1].replace("''", "'")).cast(spec.frame_type)
     return F.expr(expr).cast(spec.frame_type)
@@ -172,10 +179,32 @@ def align_columns(df: DataFrame, contract: TableContract, keep: tuple[str, ...]
     return df.select(*cols), AlignReport(dropped, missing)
 
 
+def with_defaults(batch: DataFrame, contract: TableContract, now: dt.datetime | None = None) -> DataFrame:
+    """Add declared columns the batch leaves out, filled with their defaults.
+
+    A column the batch carries keeps its values, explicit NULLs included.
+    """
+    have = {c.lower() for c in batch.columns}
+    add = {c.name: default_value(c, now) for c in contract.loaded if c.name.lower() not in have}
+    return batch.withColumns(add) if add else batch
+
+
 def number_columns(contract: TableContract) -> list[ColumnSpec]:
     return [c for c in contract.loaded if c.precision is not None]
 
 
+def converted_columns(contract: TableContract) -> list[ColumnSpec]:
+    """Declared columns whose values are not text: converted from text on load."""
+    return [c for c in contract.loaded if c.frame_type != "string"]
+
+
+def convert_text(raw: Column, spec: ColumnSpec) -> Column:
+    """Text to a declared non-text type; NULL when it does not convert."""
+    if spec.precision is not None:
+        return whole_number(raw, spec.precision)
+    return raw.try_cast(spec.frame_type)
+
+
 def coerce_types(df: DataFrame, contract: TableContract, violations: str = "cast_violations") -> DataFrame:
     """Convert the declared NUMBER(p,0) columns from text, listing cast violations.
 
@@ -286,7 +315,9 @@ def rejected_rows(tagged: DataFrame, contract: TableContract, keys: tuple[str, .
 def conform(df: DataFrame, contract: TableContract, keys: tuple[str, ...] = ("FILE_ID", "LINE_NO")) -> Conformed:
     """Align, convert and check a cleaned batch; nothing here writes.
 
-    Violations: a cast violation (as ``coerce_types``), a width violation (as
+    Text in a declared non-text column is converted (whole numbers as
+    ``coerce_types``, other types by ``try_cast``).
+    Violations: a cast violation (text that does not convert), a width violation (as
     ``width_violations``) or NULL in a column declared NOT NULL other than the
     generated key.  All checks are row-local expressions over one projection.
     """
@@ -295,13 +326,15 @@ def conform(df: DataFrame, contract: TableContract, keys: tuple[str, ...] = ("FI
     aligned, report = align_columns(df, contract, keep=keys)
     types = dict(aligned.dtypes)
     conv, flags = {}, []
-    for c in number_columns(contract):
+    for c in converted_columns(contract):
         raw = F.col(_q(c.name))
         if types[c.name] == "string":
-            value = whole_number(raw, c.precision)
+            value = convert_text(raw, c)
             flags.append(F.when(cast_violation(raw, value), F.lit(f"{c.name}:cast")))
+        elif types[c.name] == c.frame_type:
+            continue
         else:
-            value = raw.cast(c.spark_type)
+            value = raw.cast(c.frame_type)
         conv[f"_num_{c.name}"] = value
     withnum = aligned.withColumns(conv) if conv else aligned
     tagged = withnum.withColumn("reasons", violation_reasons(aligned, contract, flags))
@@ -316,7 +349,7 @@ def with_surrogate_key(df: DataFrame, column: str = "ID", offset: int | Column =
     write, over a deterministic scan, so a retried task regenerates the same
     IDs.  ``offset`` is the largest ID the target already holds.
     """
-    off = offset if isinstance(offset, Column) else F.lit(offset)
+    off = offset if isinstance(offset, Column) else F.lit(str(offset))
     key = (off.cast("decimal(38,0)") + F.monotonically_increasing_id().cast("decimal(38,0)") + F.lit(1)).cast("decimal(38,0)")
     return df.select(key.alias(column), *[F.col(_q(c)) for c in df.columns])
 

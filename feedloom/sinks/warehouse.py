@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.contract import TableContract, default_value, max_key, with_surrogate_key
+from feedloom.operators.contract import TableContract, max_key, with_defaults, with_surrogate_key
 from feedloom.sources.workspace import new_work_dir
 
 
@@ -94,7 +94,7 @@ class Warehouse:
         name = self.table(contract.name)
         self.spark.sql(f"REFRESH TABLE {name}")
         target_cols = self.spark.table(name).columns
-        ready = _fill(batch, contract, defaults_at)
+        ready = with_defaults(batch, contract, defaults_at)
         ident = contract.identity
         if ident is not None:
             offset = key_offset if key_offset is not None else max_key(self.spark.table(name), ident.name)
@@ -111,7 +111,7 @@ class Warehouse:
         """
         name = self.table(contract.name)
         target_cols = self.spark.table(name).columns
-        ready = _fill(batch, contract, defaults_at)
+        ready = with_defaults(batch, contract, defaults_at)
         ident = contract.identity
         if ident is not None:
             ready = with_surrogate_key(ready.drop(ident.name) if ident.name in ready.columns else ready, ident.name, 0)
@@ -122,13 +122,6 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {name}")
 
 
-def _fill(batch: DataFrame, contract: TableContract, defaults_at: dt.datetime | None) -> DataFrame:
-    """Add declared columns the batch leaves out, with their defaults (explicit NULLs stay)."""
-    have = {c.lower() for c in batch.columns}
-    add = {c.name: default_value(c, defaults_at) for c in contract.loaded if c.name.lower() not in have}
-    return batch.withColumns(add) if add else batch
-
-
 def write_external(df: DataFrame, url: str, table: str, options: dict | None = None,
                    mode: str = "append", fmt: str = "jdbc") -> None:
     """Write rows to an external database table named by connection options.
