@@ -86,6 +86,10 @@ def not_null_audit(df: DataFrame, contract: TableContract) -> DataFrame:
     return null_count(df, names)
 
 
+# HLL sketch size: 2**14 buckets, relative standard error about 0.8%.
+HLL_LG_K = 14
+
+
 def _stats(df: DataFrame, distinct: str) -> DataFrame:
     """Per-column rows, NULLs, distinct (exact or estimate) and text range."""
     fields = df.schema.fields
@@ -94,7 +98,9 @@ def _stats(df: DataFrame, distinct: str) -> DataFrame:
         c = F.col(_q(f.name))
         aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
         if distinct == "approx":
-            aggs.append(F.approx_count_distinct(c, 0.01).cast("double").alias(f"_d{i}"))
+            # Prefixed so the sketch counts the empty string like any other value; NULL stays NULL.
+            keyed = F.concat(F.lit("\u0001"), c.cast("string"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, HLL_LG_K)).cast("double").alias(f"_d{i}"))
     one = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("null_rows"),
@@ -130,7 +136,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def approx_column_profile(df: DataFrame) -> DataFrame:
-    """column_profile in a single scan, with HyperLogLog++ distinct estimates (1% rsd)."""
+    """column_profile in a single scan, with HyperLogLog sketch distinct estimates.
+
+    One aggregation, no shuffle of values: each task builds a 16 KB sketch per
+    column and the sketches merge.  The relative standard error is about
+    0.8%, so estimates stay well within 5% of the exact count; an all-NULL
+    column estimates 0.
+    """
     return _stats(df, "approx")
 
 

@@ -48,7 +48,9 @@ def _text_columns(df: DataFrame) -> list[str]:
 def feed_rows(spark: SparkSession, data_dir: str, feed_name: str) -> DataFrame:
     """The raw feed rows of one feed's files, columns named by raw headers.
 
-    A semi-join on file ids keeps only the feed's files.
+    A semi-join on file ids keeps only the feed's files; the delivery log is
+    small next to the lines, so the join is planned as a broadcast when the
+    optimizer's size estimate allows it.
     """
     files = read_table(spark, data_dir, "feed_files")
     mine = files.where(F.col("feed_name") == feed_name).select("file_id")

@@ -59,3 +59,4 @@ def with_raw_headers(feed: DataFrame, raw_names: list[str]) -> DataFrame:
         else:
             out.append(by_table_name.get(c, c))
     return feed.toDF(*out)
+
