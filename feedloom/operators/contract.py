@@ -288,10 +288,19 @@ class Conformed:
     contract: TableContract
     report: AlignReport
 
+    @property
+    def left_to_default(self) -> tuple[str, ...]:
+        """Declared columns the batch lacked that have a default: the write fills them."""
+        return tuple(c.name for c in self.contract.loaded if c.name in self.report.missing and c.default_expr)
+
     @property
     def accepted(self) -> DataFrame:
-        """``keys`` then the declared non-identity columns, numbers converted."""
-        return accepted_rows(self.tagged, self.contract, self.keys)
+        """``keys`` then the declared non-identity columns, numbers converted.
+
+        Columns the batch lacked and that have a default are left out, so the
+        write applies the default rather than storing the alignment's NULL.
+        """
+        return accepted_rows(self.tagged, self.contract, self.keys, self.left_to_default)
 
     @property
     def rejected(self) -> DataFrame:
@@ -299,9 +308,12 @@ class Conformed:
         return rejected_rows(self.tagged, self.contract, self.keys)
 
 
-def accepted_rows(tagged: DataFrame, contract: TableContract, keys: tuple[str, ...]) -> DataFrame:
+def accepted_rows(tagged: DataFrame, contract: TableContract, keys: tuple[str, ...],
+                  omit: tuple[str, ...] = ()) -> DataFrame:
     cols = [F.col(_q(k)) for k in keys]
     for c in contract.loaded:
+        if c.name in omit:
+            continue
         cols.append(F.col(_q(f"_num_{c.name}")).alias(c.name) if f"_num_{c.name}" in tagged.columns
                     else F.col(_q(c.name)))
     return tagged.where(F.size("reasons") == 0).select(*cols)
