@@ -20,6 +20,7 @@ from feedloom.functions.text import GENDER_CODES, recode
 from feedloom.operators import clean, contract as ct, feed_audit, runs
 from feedloom.operators.contract import Conformed
 from feedloom.sources.configs import FeedSpec, config_problems
+from feedloom.sources.workspace import new_work_dir
 from feedloom.sources.tables import contract_of, feed_spec, raw_header_names, read_table, with_raw_headers
 
 log = logging.getLogger(__name__)
@@ -151,9 +152,15 @@ def conform_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed_feed(spark, data_dir).accepted
 
 
-def quarantine_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows that would break the main target, with all their reasons."""
-    return conformed_feed(spark, data_dir).rejected.select("FILE_ID", "LINE_NO", "reasons")
+def quarantine_rejects_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Cleaned rows that would break the main target, with all their reasons.
+
+    The rejected rows (identification, delivered values and reasons) are
+    written to a quarantine table instead of failing the load, and read back.
+    """
+    path = table_path or new_work_dir(spark, "quarantine")
+    conformed_feed(spark, data_dir).rejected.write.mode("append").parquet(path)
+    return spark.read.parquet(path).select("FILE_ID", "LINE_NO", "reasons")
 
 
 def reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
