@@ -255,22 +255,36 @@ def non_null_array(items: list[Column]) -> Column:
     return F.array_remove(F.split(F.concat_ws(_SEP, *items), _SEP), "")
 
 
-def violation_reasons(df: DataFrame, contract: TableContract, cast_flags: list[Column]) -> Column:
-    """Array of 'COLUMN:kind' for an aligned row, sorted by code point, distinct.
+def violation_checks(df: DataFrame, contract: TableContract,
+                     cast_checks: list[tuple[str, Column]]) -> list[tuple[str, Column]]:
+    """(reason 'COLUMN:kind', condition) for every check of an aligned row.
 
-    ``cast_flags`` give 'COLUMN:cast' or NULL per number column.  Kinds: cast,
+    ``cast_checks`` hold the conversion checks ('COLUMN:cast').  Kinds: cast,
     width, not_null (identity columns are generated, so skipped).
     """
-    flags = list(cast_flags)
+    checks = list(cast_checks)
     for c in contract.loaded:
         if c.name not in df.columns:
             continue
         col = F.col(_q(c.name))
         if c.width is not None:
-            flags.append(F.when(F.length(col) > c.width, F.lit(f"{c.name}:width")))
+            checks.append((f"{c.name}:width", F.length(col) > c.width))
         if not c.nullable:
-            flags.append(F.when(col.isNull(), F.lit(f"{c.name}:not_null")))
-    return F.sort_array(F.array_distinct(non_null_array(flags)))
+            checks.append((f"{c.name}:not_null", col.isNull()))
+    return checks
+
+
+def violation_reasons(checks: list[tuple[str, Column]]) -> Column:
+    """Array of the failed checks' reasons, sorted by code point, distinct."""
+    return F.sort_array(F.array_distinct(non_null_array([F.when(cond, F.lit(r)) for r, cond in checks])))
+
+
+def passes(checks: list[tuple[str, Column]]) -> Column:
+    """True when no check fails; a plain boolean, cheaper than building the reasons."""
+    ok = F.lit(True)
+    for _, cond in checks:
+        ok = ok & ~F.coalesce(cond, F.lit(False))
+    return ok
 
 
 @dataclass(frozen=True)
@@ -316,12 +330,16 @@ def accepted_rows(tagged: DataFrame, contract: TableContract, keys: tuple[str, .
             continue
         cols.append(F.col(_q(f"_num_{c.name}")).alias(c.name) if f"_num_{c.name}" in tagged.columns
                     else F.col(_q(c.name)))
-    return tagged.where(F.size("reasons") == 0).select(*cols)
+    return tagged.where(_accepted(tagged)).select(*cols)
+
+
+def _accepted(tagged: DataFrame) -> Column:
+    return F.col("_ok") if "_ok" in tagged.columns else F.size("reasons") == 0
 
 
 def rejected_rows(tagged: DataFrame, contract: TableContract, keys: tuple[str, ...]) -> DataFrame:
     cols = [F.col(_q(k)) for k in keys] + [F.col(_q(c.name)) for c in contract.loaded] + [F.col("reasons")]
-    return tagged.where(F.size("reasons") > 0).select(*cols)
+    return tagged.where(~_accepted(tagged)).select(*cols)
 
 
 def conform(df: DataFrame, contract: TableContract, keys: tuple[str, ...] = ("FILE_ID", "LINE_NO")) -> Conformed:
@@ -342,14 +360,15 @@ def conform(df: DataFrame, contract: TableContract, keys: tuple[str, ...] = ("FI
         raw = F.col(_q(c.name))
         if types[c.name] == "string":
             value = convert_text(raw, c)
-            flags.append(F.when(cast_violation(raw, value), F.lit(f"{c.name}:cast")))
+            flags.append((f"{c.name}:cast", cast_violation(raw, value)))
         elif types[c.name] == c.frame_type:
             continue
         else:
             value = raw.cast(c.frame_type)
         conv[f"_num_{c.name}"] = value
     withnum = aligned.withColumns(conv) if conv else aligned
-    tagged = withnum.withColumn("reasons", violation_reasons(aligned, contract, flags))
+    checks = violation_checks(aligned, contract, flags)
+    tagged = withnum.withColumns({"reasons": violation_reasons(checks), "_ok": passes(checks)})
     return Conformed(tagged, keys, contract, report)
 
 
