@@ -242,6 +242,11 @@ def file_load_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.file_load_status(read_table(spark, data_dir, "feed_files"), read_table(spark, data_dir, "load_runs"))
 
 
+def load_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: files delivered, loaded and pending, and hours from arrival to first successful load."""
+    return runs.load_latency(read_table(spark, data_dir, "feed_files"), read_table(spark, data_dir, "load_runs"))
+
+
 def config_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw feed config checked: syntax, required keys, rename collisions, declared target."""
     return runs.config_validation(read_table(spark, data_dir, "etl_configs"),
@@ -405,6 +410,19 @@ SELECT f.file_id, count(r.run_id) AS runs,
 FROM feed_files f LEFT JOIN load_runs r ON r.file_id = f.file_id
 GROUP BY f.file_id
 """
+LOAD_LATENCY_SQL = """
+WITH done AS (SELECT file_id, min(ended_at) AS done FROM load_runs WHERE state = 'SUCCEEDED' GROUP BY file_id),
+st AS (SELECT f.file_id,
+         coalesce(bool_or(r.state = 'SUCCEEDED'), false) AS loaded,
+         NOT coalesce(bool_or(r.state = 'SUCCEEDED'), false) AND NOT coalesce(bool_or(r.state = 'RUNNING'), false) AS pending
+       FROM feed_files f LEFT JOIN load_runs r ON r.file_id = f.file_id GROUP BY f.file_id)
+SELECT f.feed_name, count(*) AS files, count(*) FILTER (WHERE st.loaded) AS loaded_files,
+       count(*) FILTER (WHERE st.pending) AS pending_files,
+       avg((epoch_us(d.done) - epoch_us(f.arrived_at)) / 3.6e9) AS avg_hours_to_load,
+       max((epoch_us(d.done) - epoch_us(f.arrived_at)) / 3.6e9) AS max_hours_to_load
+FROM feed_files f JOIN st ON st.file_id = f.file_id LEFT JOIN done d ON d.file_id = f.file_id
+GROUP BY f.feed_name
+"""
 RESENT_FILES_SQL = """
 WITH files AS (
   SELECT f.file_id, f.feed_name, f.header, f.arrived_at, count(p.line_no) AS n

@@ -48,6 +48,7 @@ CASES = {
     "file_load_status": (fr.file_load_status_job, fr.FILE_LOAD_STATUS_SQL),
     "date_parse_failures": (fr.date_parse_failures_job, fr.DATE_PARSE_FAILURES_SQL),
     "recode_report": (fr.recode_report_job, fr.RECODE_REPORT_SQL),
+    "load_latency": (fr.load_latency_job, fr.LOAD_LATENCY_SQL),
 }
 
 
