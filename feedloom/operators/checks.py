@@ -158,30 +158,31 @@ def validation_report(df: DataFrame, value_column: str = "GENDER", date_column:
                       batch_column: str = "LOAD_TIME") -> DataFrame:
     """The five post-load checks as one long table of text values.
 
-    Columns: check_name, column_name, group_key, value.  Row count, NULL count
-    and the date range come from a single aggregation; value counts and load
-    batches are one grouped aggregation each.
+    Columns: check_name, column_name, group_key, value.  One scan of the
+    three needed columns feeds a single aggregation over the grouping sets
+    (), (value column) and (load stamp); each set is combined map-side
+    before the shuffle.
     """
-    d = F.col(_q(date_column))
-    single = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(d.isNull()).alias("nulls"),
-                    F.min(d).alias("lo"), F.max(d).alias("hi"))
+    v, d, b = F.col(_q(value_column)), F.col(_q(date_column)), F.col(_q(batch_column))
+    agg = (df.select(v.alias("_v"), d.alias("_d"), b.alias("_b"))
+           .groupingSets([[], ["_v"], ["_b"]], "_v", "_b")
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_d").isNull()).alias("nulls"),
+                F.min("_d").alias("lo"), F.max("_d").alias("hi"), F.grouping_id().alias("_g")))
     none = F.lit(None).cast("string")
 
-    def result(check: str, column: Column, value: Column) -> Column:
-        return F.struct(F.lit(check).alias("check_name"), column.alias("column_name"), none.alias("group_key"),
+    def result(check: str, column: Column, key: Column, value: Column) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), column.alias("column_name"), key.alias("group_key"),
                         value.alias("value"))
 
-    singles = single.select(F.inline(F.array(
-        result("row_count", none, F.col("n").cast("string")),
-        result("null_count", F.lit(date_column), F.col("nulls").cast("string")),
-        result("min", F.lit(date_column), F.date_format("lo", "yyyy-MM-dd")),
-        result("max", F.lit(date_column), F.date_format("hi", "yyyy-MM-dd")),
-    )))
-    values = value_counts(df, value_column).select(
-        F.lit("value_counts").alias("check_name"), F.lit(value_column).alias("column_name"),
-        F.col(_q(value_column)).cast("string").alias("group_key"), F.col("rows").cast("string").alias("value"))
-    batches = load_batches(df, batch_column).select(
-        F.lit("load_batches").alias("check_name"), F.lit(batch_column).alias("column_name"),
-        F.date_format(F.col(_q(batch_column)), "yyyy-MM-dd HH:mm:ss").alias("group_key"),
-        F.col("rows").cast("string").alias("value"))
-    return singles.unionByName(values).unionByName(batches)
+    # grouping_id: 3 = () , 1 = (value column), 2 = (load stamp)
+    whole = F.array(
+        result("row_count", none, none, F.col("n").cast("string")),
+        result("null_count", F.lit(date_column), none, F.col("nulls").cast("string")),
+        result("min", F.lit(date_column), none, F.date_format("lo", "yyyy-MM-dd")),
+        result("max", F.lit(date_column), none, F.date_format("hi", "yyyy-MM-dd")))
+    by_value = F.array(result("value_counts", F.lit(value_column), F.col("_v").cast("string"),
+                              F.col("n").cast("string")))
+    by_batch = F.array(result("load_batches", F.lit(batch_column),
+                              F.date_format("_b", "yyyy-MM-dd HH:mm:ss"), F.col("n").cast("string")))
+    rows = F.when(F.col("_g") == 3, whole).when(F.col("_g") == 1, by_value).otherwise(by_batch)
+    return agg.select(F.inline(rows))
