@@ -267,7 +267,7 @@ def header_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# -- reference SQL (DuckDB, tables registered as views by name) -------------
+# -- expected results as SQL (DuckDB, tables registered as views by name) ---
 
 def _lenient_sql(x: str) -> str:
     s = f"left(replace({x}, '/', '-'), 10)"

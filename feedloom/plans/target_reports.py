@@ -99,7 +99,7 @@ def latest_customer_snapshot_job(spark: SparkSession, data_dir: str, table_path:
     return spark.read.parquet(path)
 
 
-# -- reference SQL (DuckDB, tables registered as views by name) -------------
+# -- expected results as SQL (DuckDB, tables registered as views by name) ---
 
 # Columns of the main target and their kinds, for SQL built per column.
 TARGET_COLUMNS = (

@@ -1,4 +1,4 @@
-"""Report jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Report jobs compared with SQL stating their expected results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -83,7 +83,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = job(spark, folder)
