@@ -121,18 +121,42 @@ def _long_values(df: DataFrame, columns: list[T.StructField]) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Every column: rows, null_rows, exact distinct non-NULL values, min and max as text.
 
-    Ranges come from one typed aggregation (numbers compare numerically);
-    distinct counts from an unpivot whose (column, value) pairs are combined
-    map-side before the shuffle.
+    One scan: the columns are unpivoted to (column, value as text) and
+    counted per pair, combined map-side before the shuffle, so a hot value
+    costs one row per task.  Per column, the pair counts give rows, NULLs and
+    distinct values; min and max are taken in the column's own type by
+    casting the grouped text back (text casts of numbers, dates and
+    timestamps round-trip exactly), so numbers compare numerically.
     """
-    stats = _stats(df, "exact")
-    distinct = (_long_values(df, df.schema.fields).where(F.col("value").isNotNull())
-                .distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
-    return (stats.join(F.broadcast(distinct), "column_name", "left")
-            .select("column_name", "rows", "null_rows",
+    spark = df.sparkSession
+    fields = df.schema.fields
+    per_value = (_long_values(df, fields).groupBy("column_name", "value")
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    by_type: dict[str, tuple[T.DataType, list[str]]] = {}
+    for f in fields:
+        if not isinstance(f.dataType, (T.StringType, T.VarcharType, T.CharType)):
+            by_type.setdefault(f.dataType.simpleString(), (f.dataType, []))[1].append(f.name)
+    value = F.col("value")
+    aggs = [F.sum("_n").alias("rows"), F.sum(F.when(value.isNull(), F.col("_n"))).alias("null_rows"),
+            F.count(value).alias("distinct_values"), F.min(value).alias("_lo_text"), F.max(value).alias("_hi_text")]
+    pick_lo, pick_hi = None, None
+    for i, (key, (dtype, names)) in enumerate(by_type.items()):
+        typed = F.when(F.col("column_name").isin(names), value.cast(dtype))
+        aggs += [F.min(typed).alias(f"_lo{i}"), F.max(typed).alias(f"_hi{i}")]
+        cond = F.col("column_name").isin(names)
+        lo, hi = as_text(F.col(f"_lo{i}"), dtype), as_text(F.col(f"_hi{i}"), dtype)
+        pick_lo = F.when(cond, lo) if pick_lo is None else pick_lo.when(cond, lo)
+        pick_hi = F.when(cond, hi) if pick_hi is None else pick_hi.when(cond, hi)
+    per_column = per_value.groupBy("column_name").agg(*aggs)
+    lo = pick_lo.otherwise(F.col("_lo_text")) if pick_lo is not None else F.col("_lo_text")
+    hi = pick_hi.otherwise(F.col("_hi_text")) if pick_hi is not None else F.col("_hi_text")
+    # Every column gets a row, also when the table is empty.
+    names = spark.createDataFrame([(f.name, i) for i, f in enumerate(fields)], "column_name string, _pos int")
+    return (names.join(per_column, "column_name", "left").orderBy("_pos")
+            .select("column_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                    F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-                    "min_value", "max_value"))
+                    lo.alias("min_value"), hi.alias("max_value")))
 
 
 def approx_column_profile(df: DataFrame) -> DataFrame:
