@@ -79,6 +79,13 @@ def standardize_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.standardize_names(with_raw_headers(_feed(spark, data_dir), raw_header_names(files)))
 
 
+def rename_columns_job(spark: SparkSession, data_dir: str, feed_name: str = MAIN_FEED) -> DataFrame:
+    """The raw feed under its raw header names, renamed by the feed config's ordered rules."""
+    spec = feed_spec(spark, data_dir, feed_name)
+    files = read_table(spark, data_dir, "feed_files")
+    return clean.rename_columns(with_raw_headers(_feed(spark, data_dir), raw_header_names(files)), spec.rename_cols)
+
+
 def parse_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient month-first parse of every raw purchase date."""
     return _feed(spark, data_dir).select("file_id", "line_no",
@@ -329,6 +336,11 @@ _REASONS_SQL = "list_sort(list_filter([" + ", ".join(
 
 CHECKED_FEED_SQL = f"WITH c AS ({CLEANED_FEED_SQL}) SELECT *, {_REASONS_SQL} AS reasons FROM c"
 
+_RAW_NAMES = {"customer_id": "Customer ID", "interactions_with_customer_service": "Interactions with Customer Service",
+              "behavioral_data": "BEHAVIORAL_DATA_POLICY",
+              "insurance_products_owned": "INSURANCE_PRODUCTS_OWNED_POLICY"}
+RENAME_COLUMNS_SQL = "SELECT file_id AS FILE_ID, line_no AS LINE_NO, " + ", ".join(
+    f'{c} AS "{_RAW_NAMES.get(c, c.replace("_", " ").title())}"' for c in FEED_TEXT_COLUMNS) + " FROM policy_feed"
 PARSE_DATES_SQL = f"SELECT file_id, line_no, {_lenient_sql('purchase_history')} AS purchase_history FROM policy_feed"
 PARSE_DATES_STRICT_SQL = f"SELECT file_id, line_no, {_strict_sql('purchase_history')} AS purchase_history FROM policy_feed"
 RECODE_VALUES_SQL = f"SELECT file_id, line_no, {_recode_sql('gender')} AS gender FROM policy_feed"

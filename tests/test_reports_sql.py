@@ -28,6 +28,7 @@ CASES = {
     "validation_report": (tr.validation_report_job, tr.VALIDATION_REPORT_SQL),
     "raw_feed_profile": (fr.raw_feed_profile_job, fr.RAW_FEED_PROFILE_SQL),
     "standardize_names": (fr.standardize_names_job, fr.STANDARDIZE_NAMES_SQL),
+    "rename_columns": (fr.rename_columns_job, fr.RENAME_COLUMNS_SQL),
     "parse_dates": (fr.parse_dates_job, fr.PARSE_DATES_SQL),
     "parse_dates_strict": (fr.parse_dates_strict_job, fr.PARSE_DATES_STRICT_SQL),
     "recode_values": (fr.recode_values_job, fr.RECODE_VALUES_SQL),
