@@ -369,7 +369,21 @@ def conform(df: DataFrame, contract: TableContract, keys: tuple[str, ...] = ("FI
     withnum = aligned.withColumns(conv) if conv else aligned
     checks = violation_checks(aligned, contract, flags)
     tagged = withnum.withColumns({"reasons": violation_reasons(checks), "_ok": passes(checks)})
-    return Conformed(tagged, keys, contract, report)
+    return Conformed(evaluated_once(tagged), keys, contract, report)
+
+
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept above this projection.
+
+    Catalyst pushes a filter on a computed column (``_ok``) below the
+    projection by substituting the expression, so the cleaning and checks
+    would run twice per row: once in the filter, once in the projection.
+    Passing the row through a one-element ``inline`` makes its columns
+    generator output, which filters cannot be pushed through; the generator
+    stays in whole-stage code.
+    """
+    row = F.struct(*[F.col(_q(c)) for c in df.columns])
+    return df.select(F.inline(F.array(row)))
 
 
 def with_surrogate_key(df: DataFrame, column: str = "ID", offset: int | Column = 0) -> DataFrame:
