@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.contract import TableContract, max_key, with_defaults, with_surrogate_key
-from feedloom.sources.workspace import new_work_dir
+from feedloom.sources.workspace import new_work_dir, remove_work_dir
 
 
 def _q(name: str) -> str:
@@ -120,6 +120,7 @@ class Warehouse:
         staged = self.spark.read.parquet(staging)
         staged.write.insertInto(name, overwrite=True)
         self.spark.sql(f"REFRESH TABLE {name}")
+        remove_work_dir(self.spark, staging)
 
 
 def write_external(df: DataFrame, url: str, table: str, options: dict | None = None,

@@ -47,3 +47,10 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared work root."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run made with ``new_work_dir``, once nothing reads it any more."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
