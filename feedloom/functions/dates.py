@@ -5,8 +5,9 @@ Both rules first turn every '/' into '-', so slash and dash dates read alike.
 * lenient: keep the first 10 characters and read ``M-d-yyyy`` with one- or
   two-digit month and day and a four-digit year.
 * strict: left-pad with '0' to exactly 10 characters (``lpad`` also cuts longer
-  text) and read ``MM-dd-yyyy``.  This is exactly what the original load job
-  accepts; where that job would have thrown, the strict rule gives NULL.
+  text) and read ``MM-dd-yyyy``.  This accepts exactly what a two-digit
+  month-day-year parser accepts after padding; where such a parser would
+  throw (``1/5/2020`` pads to ``001-5-2020``), the strict rule gives NULL.
 
 A regular expression guards the shape before ``try_to_date`` runs, so the
 result never depends on how permissive the datetime parser is (variable-width

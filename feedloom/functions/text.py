@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Gender recoding of the original job: lower-cased text to target code.
+# Gender recoding: lower-cased text to the one-letter target code.
 GENDER_CODES = {"male": "M", "female": "F"}
 
 # Characters that make a non-empty text "blank": spaces, tabs and line breaks.

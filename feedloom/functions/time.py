@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Zone of the original job's load stamps, used when a config names none.
+# Zone of the load stamp when a feed config names none.
 DEFAULT_ZONE = "America/Argentina/Buenos_Aires"
 
 

@@ -93,7 +93,7 @@ def parse_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase dates parsed exactly as the original job accepts them."""
+    """Purchase dates parsed by the strict rule (two-digit month and day after left-padding)."""
     return _feed(spark, data_dir).select("file_id", "line_no",
                                          month_first_date("purchase_history", False).alias("purchase_history"))
 
