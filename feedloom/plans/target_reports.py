@@ -84,19 +84,31 @@ def duplicate_load_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.duplicate_load_batches(_target(spark, data_dir))
 
 
-def latest_customer_snapshot_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Write the latest row per customer as a table keyed by CUSTOMER_ID and read it back.
+def write_keyed_table(df: DataFrame, table: str, key: str, location: str, buckets: int | None = None) -> DataFrame:
+    """Replace ``table`` with ``df``, bucketed and sorted by ``key``, and read it back.
 
-    The snapshot replaces any previous one at ``table_path`` (a fresh folder
-    under the session's work root by default).  The aggregation already leaves
-    the rows hash-partitioned by CUSTOMER_ID, so each file holds a disjoint
-    set of customers, sorted, and key lookups read few row groups.
+    Bucketing by the key lets later joins and aggregations on it skip the
+    shuffle; overwriting replaces the previous contents and definition.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    db = table.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
+    df.write.mode("overwrite").bucketBy(n, key).sortBy(key).format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def latest_customer_snapshot_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The latest stored row of every customer, written as a table keyed by CUSTOMER_ID.
+
+    Latest means the greatest LOAD_TIME (NULL earliest), ties broken by the
+    larger ID.  The table replaces any previous snapshot of the same name
+    (a fresh database under the session's work root by default).
     """
     snap = history.latest_per_key(_target(spark, data_dir), "CUSTOMER_ID", ("LOAD_TIME", "ID"))
-    path = table_path or new_work_dir(spark, "customer_snapshot")
-    (snap.sortWithinPartitions("CUSTOMER_ID")
-     .write.mode("overwrite").parquet(path))
-    return spark.read.parquet(path)
+    location = new_work_dir(spark, "snapshots")
+    name = table or f"snapshots_{location.rsplit('-', 1)[-1]}.customer_latest"
+    return write_keyed_table(snap, name, "CUSTOMER_ID", location)
 
 
 # -- expected results as SQL (DuckDB, tables registered as views by name) ---

@@ -50,3 +50,14 @@ def test_snapshot_aggregate_is_partial(spark, sf001):
     df = latest_per_key(spark.read.parquet(f"{sf001}/loaded_rows.parquet"))
     plan = _plan(df)
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_snapshot_table_is_keyed_and_replaced(spark, sf001, sf0001):
+    name = "snapshot_test_db.customer_latest"
+    first = tr.latest_customer_snapshot_job(spark, sf0001, name)
+    n_small = first.count()
+    again = tr.latest_customer_snapshot_job(spark, sf001, name)
+    assert again.count() != n_small  # the second run replaced the first
+    assert again.select("CUSTOMER_ID").distinct().count() == again.count()
+    plan = _plan(spark.table(name).groupBy("CUSTOMER_ID").count())
+    assert "Exchange" not in plan  # bucketed by the key: no shuffle to group by it
