@@ -210,3 +210,16 @@ def validation_report(df: DataFrame, value_column: str = "GENDER", date_column:
                               F.date_format("_b", "yyyy-MM-dd HH:mm:ss"), F.col("n").cast("string")))
     rows = F.when(F.col("_g") == 3, whole).when(F.col("_g") == 1, by_value).otherwise(by_batch)
     return agg.select(F.inline(rows))
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Rows held in a quarantine table per feed, load and reason (column and kind).
+
+    A row with several reasons counts once for each; per (feed, load) the
+    counts are combined map-side before the shuffle.
+    """
+    reason = F.split(F.col("_r"), ":")
+    return (quarantine.select("FEED_NAME", "QUARANTINED_AT", F.explode("reasons").alias("_r"))
+            .groupBy("FEED_NAME", "QUARANTINED_AT", F.element_at(reason, 1).alias("column_name"),
+                     F.element_at(reason, 2).alias("kind"))
+            .agg(F.count(F.lit(1)).alias("rows")))

@@ -133,3 +133,12 @@ def test_surrogate_keys_unique_and_above_offset(spark):
     keyed = with_surrogate_key(df, "ID", 100)
     stats = keyed.agg(F.count("*").alias("n"), F.count_distinct("ID").alias("d"), F.min("ID").alias("lo")).first()
     assert stats["n"] == stats["d"] == 5000 and stats["lo"] >= 101
+
+
+def test_quarantine_summary_counts_each_reason(spark):
+    from feedloom.operators.checks import quarantine_summary
+    t = dt.datetime(2024, 1, 1)
+    q = spark.createDataFrame([("f", t, ["A:cast", "B:width"]), ("f", t, ["A:cast"]), ("g", t, ["B:width"])],
+                              "FEED_NAME string, QUARANTINED_AT timestamp_ntz, reasons array<string>")
+    got = {(r["FEED_NAME"], r["column_name"], r["kind"]): r["rows"] for r in quarantine_summary(q).collect()}
+    assert got == {("f", "A", "cast"): 2, ("f", "B", "width"): 1, ("g", "B", "width"): 1}
