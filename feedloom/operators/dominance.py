@@ -17,13 +17,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_before_above(points: DataFrame, queries: DataFrame, group: str, bits: int) -> DataFrame:
+def count_before_above(points: DataFrame, queries: DataFrame, group: str, bits: int | None = None) -> DataFrame:
     """Per query: number of points in its group with a < a0 and b > b0.
 
-    ``points``: columns group, a, b (b a non-NULL integral value whose
-    magnitude is below 2**bits).  ``queries``: columns qid, group, a0, b0.
-    Returns (qid, n) for every query, 0 included.
+    ``points``: columns group, a, b (b a non-NULL integral value).
+    ``queries``: columns qid, group, a0, b0.  Returns (qid, n) for every
+    query, 0 included.  ``b`` values are shifted to start at 0 and the number
+    of levels follows their range (one small aggregate), unless ``bits`` is
+    given for non-negative values below 2**bits.
     """
+    shift = 0
+    if bits is None:
+        lo_hi = (points.select(F.col("b").cast("long").alias("v"))
+                 .unionByName(queries.select(F.col("b0").cast("long").alias("v")))
+                 .agg(F.min("v"), F.max("v")).first())
+        if lo_hi[0] is None:
+            return queries.select("qid", F.lit(0).cast("bigint").alias("n"))
+        shift, bits = lo_hi[0], max(1, int(lo_hi[1] - lo_hi[0]).bit_length())
+        points = points.withColumn("b", F.col("b").cast("long") - F.lit(shift))
+        queries = queries.withColumn("b0", F.col("b0").cast("long") - F.lit(shift))
     levels = F.explode(F.sequence(F.lit(0), F.lit(bits)))
     pts = (points.select(F.col(group).alias("_g"), F.col("a").alias("_a"), F.col("b").cast("long").alias("_b"))
            .select("_g", "_a", levels.alias("_l"), "_b")

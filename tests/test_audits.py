@@ -22,8 +22,9 @@ def test_count_before_above_matches_pairs(spark, pts):
     points = spark.createDataFrame(pts, "g string, a int, b int")
     queries = spark.createDataFrame([(i, g, a, b) for i, (g, a, b) in enumerate(pts)], "qid int, g string, a0 int, b0 int")
     got = {r["qid"]: r["n"] for r in count_before_above(points, queries, "g", bits=8).collect()}
+    fitted = {r["qid"]: r["n"] for r in count_before_above(points, queries, "g").collect()}
     want = {i: sum(1 for (g2, a2, b2) in pts if g2 == g and a2 < a and b2 > b) for i, (g, a, b) in enumerate(pts)}
-    assert got == want
+    assert got == want and fitted == want
 
 
 def test_late_files_brute_force(spark):
