@@ -254,6 +254,12 @@ def load_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.load_latency(read_table(spark, data_dir, "feed_files"), read_table(spark, data_dir, "load_runs"))
 
 
+def load_history_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and business date: files delivered, loaded, pending and late."""
+    files = read_table(spark, data_dir, "feed_files")
+    return runs.load_history_rollup(files, read_table(spark, data_dir, "load_runs"), feed_audit.late_files(files))
+
+
 def config_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw feed config checked: syntax, required keys, rename collisions, declared target."""
     return runs.config_validation(read_table(spark, data_dir, "etl_configs"),
@@ -435,6 +441,17 @@ SELECT f.feed_name, count(*) AS files, count(*) FILTER (WHERE st.loaded) AS load
 FROM feed_files f JOIN st ON st.file_id = f.file_id LEFT JOIN done d ON d.file_id = f.file_id
 GROUP BY f.feed_name
 """
+LOAD_HISTORY_ROLLUP_SQL = f"""
+WITH late AS ({LATE_FILES_SQL}),
+st AS (SELECT f.file_id,
+         coalesce(bool_or(r.state = 'SUCCEEDED'), false) AS loaded,
+         NOT coalesce(bool_or(r.state = 'SUCCEEDED'), false) AND NOT coalesce(bool_or(r.state = 'RUNNING'), false) AS pending
+       FROM feed_files f LEFT JOIN load_runs r ON r.file_id = f.file_id GROUP BY f.file_id)
+SELECT f.feed_name, f.feed_date, count(*) AS files, count(*) FILTER (WHERE st.loaded) AS loaded_files,
+       count(*) FILTER (WHERE st.pending) AS pending_files, count(late.file_id) AS late_files
+FROM feed_files f JOIN st ON st.file_id = f.file_id LEFT JOIN late ON late.file_id = f.file_id
+GROUP BY f.feed_name, f.feed_date
+"""
 RESENT_FILES_SQL = """
 WITH files AS (
   SELECT f.file_id, f.feed_name, f.header, f.arrived_at, count(p.line_no) AS n

@@ -50,6 +50,7 @@ CASES = {
     "date_parse_failures": (fr.date_parse_failures_job, fr.DATE_PARSE_FAILURES_SQL),
     "recode_report": (fr.recode_report_job, fr.RECODE_REPORT_SQL),
     "load_latency": (fr.load_latency_job, fr.LOAD_LATENCY_SQL),
+    "load_history_rollup": (fr.load_history_rollup_job, fr.LOAD_HISTORY_ROLLUP_SQL),
 }
 
 
