@@ -115,3 +115,12 @@ def test_standardize_name(name, out):
 @given(st.text(max_size=20))
 def test_standardize_name_is_idempotent(name):
     assert standardize_name(standardize_name(name)) == standardize_name(name)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789/- :aX", max_size=14), min_size=1, max_size=40))
+def test_strict_dates_agree_with_lenient(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select(month_first_date("v", lenient=False).alias("s"), month_first_date("v", lenient=True).alias("l"))
+    for r in rows.collect():
+        assert r["s"] is None or r["s"] == r["l"]
