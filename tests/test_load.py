@@ -201,3 +201,10 @@ def test_external_sink_round_trip(spark):
     values = ("São", "", None, dt.date(2020, 1, 1), dt.datetime(2024, 1, 1, 1, 2, 3))
     assert got[0][0] > 10 and got[0][1:] == values
     assert got[1] == (Decimal("9" * 38),) + values
+
+
+def test_read_feed_column_order_is_stable(spark, scratch):
+    _write_files(scratch)
+    paths = feed_paths(spark, scratch, "segments")
+    first = read_feed(spark, paths).columns
+    assert read_feed(spark, list(reversed(paths))).columns == first
