@@ -27,8 +27,8 @@ from feedloom.sources.tables import read_table
 
 #: How the vocabulary's texts are cut into words before any merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces whose tokens a task remembers; beyond it the memory is emptied.
-REMEMBERED = 300_000
+#: Words and longer pieces whose tokens a task remembers; beyond it the memory is emptied.
+REMEMBERED_WORDS, REMEMBERED_PIECES = 700_000, 400_000
 #: Bytes of text, and tokens, that one query handles at most, but for a single longer document.
 QUERY_BYTES, QUERY_TOKENS = 1 << 22, 1_000_000
 
@@ -36,21 +36,23 @@ QUERY_BYTES, QUERY_TOKENS = 1 << 22, 1_000_000
 # key orders the pairs of a word by rank, then from left to right, and ends in the offset of its second token.
 PLACE_BITS = 23
 ENCODE_SQL = """
-WITH RECURSIVE steps(place, token, done) AS (
-    SELECT place, token, false FROM word_bytes
+WITH RECURSIVE steps(place, token, live) AS (
+    SELECT place, token, true FROM word_bytes
     UNION ALL (
-    WITH pairs AS (
-        SELECT place >> 23 AS word, place & 8388607 AS pos, token,
-               (merged::BIGINT << 46) | ((place & 8388607) << 23) | (next_place & 8388607) AS pair
-        FROM (SELECT place, token, lead(token) OVER w AS next_token, lead(place) OVER w AS next_place
-              FROM steps WHERE NOT done WINDOW w AS (ORDER BY place))
-        LEFT JOIN merges ON couple = (token::BIGINT << 32) | next_token AND next_place >> 23 = place >> 23),
-    lowest AS (SELECT word, min(pair) AS lowest FROM pairs GROUP BY word)
-    SELECT (word << 23) | pos, CASE WHEN pair = lowest THEN lowest >> 46 ELSE token END::INTEGER, lowest IS NULL
-    FROM pairs JOIN lowest USING (word)
-    WHERE lowest IS NULL OR pos <> lowest & 8388607)
+    WITH now AS (
+        SELECT place, token, lead(token) OVER w AS next_token, lead(place) OVER w AS next_place
+        FROM steps WHERE live WINDOW w AS (ORDER BY place)),
+    lowest AS (
+        SELECT place >> 23 AS word,
+               min((merged::BIGINT << 46) | ((place & 8388607) << 23) | (next_place & 8388607)) AS pair
+        FROM now JOIN merges ON couple = (token::BIGINT << 32) | next_token AND next_place >> 23 = place >> 23
+        GROUP BY ALL)
+    SELECT place, CASE WHEN place & 8388607 = (pair >> 23) & 8388607 THEN pair >> 46 ELSE token END::INTEGER,
+           pair IS NOT NULL
+    FROM now LEFT JOIN lowest ON word = place >> 23
+    WHERE pair IS NULL OR place & 8388607 <> pair & 8388607)
 )
-SELECT list(token ORDER BY place) AS tokens FROM steps WHERE done GROUP BY place >> 23 ORDER BY place >> 23
+SELECT list(token ORDER BY place) AS tokens FROM steps WHERE NOT live GROUP BY place >> 23 ORDER BY place >> 23
 """
 
 # The same for long words. A merge is calm if its token takes part in no pair of a lower rank: then all equal
@@ -77,7 +79,8 @@ LONG_WORD = 100
 
 # Token bytes are kept as text of one character a byte (Latin-1), which an ordered aggregation can join.
 DECODE_SQL = """
-SELECT string_agg(bytes, '' ORDER BY place) AS bytes FROM tokens JOIN vocabulary USING (token)
+SELECT string_agg(bytes, '') AS bytes
+FROM (SELECT document, bytes FROM tokens JOIN vocabulary USING (token) ORDER BY place)
 GROUP BY document ORDER BY document
 """
 
@@ -141,8 +144,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts after one another, and the number of each text's."""
         pieces = [[text] if "\0" in text or self.uneven(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        for memory in (self.known, self.words):
-            if len(memory) > REMEMBERED:
+        for memory, most in ((self.words, REMEMBERED_WORDS), (self.known, REMEMBERED_PIECES)):
+            if len(memory) > most:
                 memory.clear()
         if new := list(set(chain.from_iterable(pieces)).difference(self.known)):
             self.learn(new)
