@@ -34,6 +34,9 @@ from feedloom.llm.words import Texts, mix, repeats, span_hashes, text_blocks, wi
 RESOLVE_BYTES = 1 << 20
 
 _LOW = np.uint64(0xFFFFFFFF)
+#: A place is the number of a text's first window in question, shifted by _BITS, plus how many follow in a row.
+_BITS, _MOST = 16, 0xFFFF
+_NO_KEY = -(1 << 63)
 
 
 @dataclass
@@ -110,62 +113,63 @@ class Units:
 def _salted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur more than once, and salts that leave the first of equal values at 0 and spread the others."""
     shared, later = repeats(hashes)
-    return shared, np.where(later, 1 + np.arange(len(hashes)), 0).astype(np.int32)
+    return shared, np.where(later, 1 + np.arange(len(hashes)), 0)
 
 
-def find_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All repeated windows of ``docs``: the key, and ``spans``, an array of first windows and their numbers in a row.
+def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add ``_spans`` to each row: first windows of its repeats, and how many repeated windows follow in a row.
 
-    The key must be a whole number; rows without one have no part. Rows that
-    share a key count as one document and are no repeats of each other.
-    Documents without a repeat have no row.
+    The key must be a whole number. Rows without a key or text have no part.
+    Rows that share a key count as one document and are no repeats of each other.
     """
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
+    # Both joins below take the same rows in the same order of partitions, so Spark moves the texts once.
+    docs = docs.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)))
+    at = docs.columns.index(text)
 
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = np.asarray(batch.column(0))
             for block in text_blocks(batch.column(1)):
                 hashes, owners, starts, windows = units.anchors(block)
+                whose = keys[block.first + owners]
+                if (real := whose != _NO_KEY).sum() < len(real):
+                    hashes, whose, starts, windows = hashes[real], whose[real], starts[real], windows[real]
                 shared, salt = _salted(hashes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(salt), pa.array(shared), pa.array(keys[block.first + owners]),
-                     pa.array(starts.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                    ["anchor", "salt", "shared", "key", "start", "windows"])
+                    [pa.array(hashes.view(np.int64)), pa.array(2 * salt + shared), pa.array(whose), pa.array(starts << _BITS | windows)],
+                    ["anchor", "salt", "_key", "place"])
 
-    anchors = docs.mapInArrow(name_anchors, "anchor long, salt int, shared boolean, key long, start int, windows int")
-    several = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
-    places = (anchors.withColumn("several", several).where("shared OR several")
-              .groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places")))
+    anchors = docs.select("_key", text).mapInArrow(name_anchors, "anchor long, salt long, _key long, place long")
+    # An odd salt says that the anchor is shared within its block; salts from 2 on spread all but the first there.
+    several = F.count("*").over(Window.partitionBy("anchor", F.expr("salt DIV 2"))) > 1
+    places = (anchors.withColumn("several", several).where("salt % 2 = 1 OR several")
+              .groupBy("_key").agg(F.collect_list(F.struct("place", "anchor")).alias("_places")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, seen = [], set()
-            places, sizes = batch.column(2), pc.list_value_length(batch.column(2)).to_pylist()
-            found = places.flatten()
-            hashes, starts, windows = (np.asarray(found.field(i)) for i in range(3))
-            ends = np.cumsum(sizes)
-            keys, texts = batch.column(0).to_pylist(), batch.column(1)
-            last = None
-            for row in np.argsort(keys, kind="stable"):
-                if keys[row] == last:
-                    continue
-                last = keys[row]
+            found, sizes = batch.column("_places"), pc.list_value_length(batch.column("_places")).to_numpy()
+            hashes, places = np.asarray(found.flatten().field("anchor")), np.asarray(found.flatten().field("place"))
+            ends, keys, texts = np.cumsum(sizes), np.asarray(batch.column("_key")), batch.column(at)
+            seen: set[bytes] = set()
+            passages, order = [], []
+            rows = np.argsort(keys, kind="stable")
+            for row in rows[np.append(True, keys[rows][1:] != keys[rows][:-1])].tolist():
                 own = np.arange(ends[row] - sizes[row], ends[row])
-                own = own[np.argsort(starts[own])]
-                at, n = starts[own].tolist(), windows[own].tolist()
-                passages = units.cut(texts[int(row)].as_py().encode(), at, n)
-                for anchor, start, number, passage in zip(hashes[own].tolist(), at, n, passages, strict=True):
-                    known = passage in seen
+                own = own[np.argsort(places[own])]
+                order.append(own)
+                cut = units.cut(texts[row].as_py().encode(), (places[own] >> _BITS).tolist(), (places[own] & _MOST).tolist())
+                for passage in cut:
+                    passages.append(None if passage in seen else passage)
                     seen.add(passage)
-                    rows.append((anchor, 1 + len(rows) if known else 0, keys[row], start, number, None if known else passage))
-            if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                                 ["anchor", "salt", "key", "start", "windows", "passage"])
+            if order:
+                own = np.concatenate(order)
+                known = np.fromiter((p is None for p in passages), bool, len(passages))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.where(known, 0, hashes[own])), pa.array(np.where(known, own + 1, 0)), pa.array(np.repeat(keys, sizes)[own]),
+                     pa.array(places[own]), pa.array(passages, pa.binary())], ["anchor", "salt", "_key", "place", "passage"])
 
-    around = (docs.join(places, "key").select("key", "text", "places")
-              .mapInArrow(cut_out, "anchor long, salt int, key long, start int, windows int, passage binary"))
+    around = docs.join(places, "_key").select(*docs.columns, "_places").mapInArrow(
+        cut_out, "anchor long, salt long, _key long, place long, passage binary")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -179,35 +183,33 @@ def find_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "d
             whole = int(np.searchsorted(anchors, anchors[-1]))
             if whole:
                 yield _judged(rows.slice(0, whole), resolve)
-                held = pa.table(rows.slice(whole).to_pydict(), rows.schema).to_batches()
+                held = rows.take(pa.array(np.arange(whole, len(rows)))).to_batches()
                 size = sum(b.nbytes for b in held)
         if held:
             yield _judged(pa.Table.from_batches(held).combine_chunks(), resolve)
 
-    return (around.repartition("anchor", "salt").sortWithinPartitions("anchor")
-            .mapInArrow(judge, "key long, start int, windows int")
-            .groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-            .withColumnRenamed("key", key))
+    spans = (around.repartition("anchor", "salt").sortWithinPartitions("anchor")
+             .mapInArrow(judge, "_key long, place long")
+             .groupBy("_key").agg(F.collect_list("place").alias("_spans")))
+    return docs.join(spans, "_key", "left").select(*docs.columns, "_spans").drop("_key")
 
 
 def _judged(rows: pa.Table, resolve: Resolver) -> pa.RecordBatch:
     """Runs of repeated windows among surroundings; those without their passage are repeats as a whole."""
     known = np.asarray(rows["passage"].is_null())
-    keys, starts, windows = (np.asarray(rows[c]) for c in ("key", "start", "windows"))
-    out = [(keys[known], starts[known], windows[known])]
+    keys, places = np.asarray(rows["_key"]), np.asarray(rows["place"])
     open_ = np.flatnonzero(~known)
+    out = [(keys[known], places[known])]
     if len(open_) > 1:
-        found = Surroundings(keys[open_], starts[open_], windows[open_], rows["passage"].take(pa.array(open_)).to_pylist())
+        found = Surroundings(keys[open_], places[open_] >> _BITS, places[open_] & _MOST, rows["passage"].take(pa.array(open_)).to_pylist())
         repeat = resolve(found)
         owner = np.repeat(np.arange(len(open_)), found.windows)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(found.windows) - found.windows, found.windows)
         joined = repeat[1:] & repeat[:-1] & (owner[1:] == owner[:-1])
         first = np.flatnonzero(repeat & ~np.append(False, joined))
         last = np.flatnonzero(repeat & ~np.append(joined, False))
-        out.append((found.keys[owner[first]], found.starts[owner[first]] + nth[first], last - first + 1))
-    columns = [np.concatenate(c) for c in zip(*out, strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                                      ["key", "start", "windows"])
+        out.append((found.keys[owner[first]], found.starts[owner[first]] + nth[first] << _BITS | last - first + 1))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["_key", "place"])
 
 
 def not_first(found: Surroundings, windows: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -228,10 +230,9 @@ def not_first(found: Surroundings, windows: np.ndarray, groups: np.ndarray) -> n
     return repeat
 
 
-def window_cover(spans: list[dict] | None, size: int, total: int) -> np.ndarray:
-    """Which of ``total`` units lie in one of the windows that ``spans`` lists."""
-    steps = np.zeros(total + 1, np.int64)
-    for span in spans or ():
-        steps[min(span["start"], total)] += 1
-        steps[min(span["start"] + span["windows"] + size - 1, total)] -= 1
+def window_cover(spans: np.ndarray, size: int, total: int) -> np.ndarray:
+    """Which of ``total`` units lie in one of the windows that ``_spans`` of a row lists."""
+    starts = spans >> _BITS
+    steps = (np.bincount(np.minimum(starts, total), minlength=total + 1)
+             - np.bincount(np.minimum(starts + (spans & _MOST) + size - 1, total), minlength=total + 1))
     return np.cumsum(steps[:total]) > 0

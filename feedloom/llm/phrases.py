@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.passages import Surroundings, Units, find_repeats, not_first, window_cover
+from feedloom.llm.passages import Surroundings, Units, with_repeats, not_first, window_cover
 from feedloom.sources.tables import read_table
 
 #: Length in words of the phrases that may stay only once.
@@ -68,24 +68,23 @@ def remove_recurring_phrases(docs: DataFrame, key: str = "doc_id", text: str = "
     """
     added = {"kept": "string", "n_words": "long", "n_removed": "long"}
     docs = docs.drop(*added)
-    spans = find_repeats(docs, Units(size, 8, words=True), lambda found: recurring_phrases(found, size), key, text)
     names, at = [*docs.columns, *added], docs.columns.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value, own in zip(batch.column(at), batch.column("_spans").to_pylist(), strict=True):
+            for value, own in zip(batch.column(at), batch.column("_spans"), strict=True):
                 words = (value.as_py() or "").encode().split()
-                cover = window_cover(own, size, len(words)) if own else np.zeros(len(words), bool)
-                kept = [words[i] for i in np.flatnonzero(~cover)] if own else words
+                cover = window_cover(np.asarray(own.values), size, len(words)) if own.is_valid else np.zeros(len(words), bool)
+                kept = [words[i] for i in np.flatnonzero(~cover).tolist()] if own.is_valid else words
                 rows.append((b" ".join(kept).decode(), len(words), int(cover.sum())))
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names)
 
     fields = [f"`{c}` {kind}" for c, kind in (docs.dtypes + list(added.items()))]
-    return (docs.join(spans.withColumnsRenamed({key: "_key", "spans": "_spans"}), docs[key].cast("long") == F.col("_key"), "left")
-            .drop("_key").mapInArrow(remove, ", ".join(fields)))
+    found = with_repeats(docs, Units(size, 5, words=True), lambda found: recurring_phrases(found, size), key, text)
+    return found.mapInArrow(remove, ", ".join(fields))
 
 
 def documents_without_recurring_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

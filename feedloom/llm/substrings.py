@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.passages import Surroundings, Units, find_repeats, not_first, window_cover
+from feedloom.llm.passages import Surroundings, Units, with_repeats, not_first, window_cover
 from feedloom.sources.tables import read_table
 
 #: Length in bytes of the strings that may stay only once.
@@ -95,17 +95,16 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     docs = docs.drop(*added)
-    spans = find_repeats(docs, Units(size, 32, words=False), lambda found: repeated_strings(found, size), key, text)
     names, at = [*docs.columns, *added], docs.columns.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value, own in zip(batch.column(at), batch.column("_spans").to_pylist(), strict=True):
+            for value, own in zip(batch.column(at), batch.column("_spans"), strict=True):
                 data = (value.as_py() or "").encode()
                 kept, gone, runs = data, 0, 0
-                if own:
-                    cover = window_cover(own, size, len(data))
+                if own.is_valid:
+                    cover = window_cover(np.asarray(own.values), size, len(data))
                     kept, gone = np.frombuffer(data, np.uint8)[~cover].tobytes(), int(cover.sum())
                     runs = int((np.diff(np.append(False, cover).astype(np.int8)) == 1).sum())
                 rows.append((kept, len(data), gone, runs))
@@ -114,8 +113,8 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names)
 
     fields = [f"`{c}` {kind}" for c, kind in (docs.dtypes + list(added.items()))]
-    return (docs.join(spans.withColumnsRenamed({key: "_key", "spans": "_spans"}), docs[key].cast("long") == F.col("_key"), "left")
-            .drop("_key").mapInArrow(remove, ", ".join(fields)))
+    found = with_repeats(docs, Units(size, 32, words=False), lambda found: repeated_strings(found, size), key, text)
+    return found.mapInArrow(remove, ", ".join(fields))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
