@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.words import Texts, covered, mix, repeats, span_hashes, text_blocks, window_hashes, word_spans
+from feedloom.llm.words import Texts, covered, line_spans, mix, repeats, span_hashes, text_blocks, window_hashes, word_spans
 from feedloom.sources.tables import read_table
 
 #: Largest share of a document's characters that repeated runs of n words may cover. A header line
@@ -44,15 +44,7 @@ def _measure(texts: Texts, lengths: tuple[int, ...]) -> dict[str, np.ndarray]:
     out = {"n_words": _per_text(owners, n), "word_chars": _per_text(owners, n, sizes),
            "n_symbols": symbols[texts.bounds[1:]] - symbols[texts.bounds[:-1]]}
 
-    # Lines end at a newline or at the end of their text; those without a word don't count.
-    breaks = np.flatnonzero(data == 0x0A)
-    line_starts = np.unique(np.concatenate([texts.bounds[:-1], breaks + 1]))
-    line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
-    line_ends = line_ends - (data[line_ends - 1] == 0x0A)
-    worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
-    line_starts, line_ends = line_starts[worded], line_ends[worded]
-    line_owners = np.searchsorted(texts.bounds, line_starts, "right") - 1
+    line_starts, line_ends, line_owners = line_spans(texts, starts)
     _, again = repeats(span_hashes(data, line_starts, line_ends) + mix(line_owners.astype(np.uint64)))
     out["n_dup_lines"] = _per_text(line_owners[again], n)
     out["dup_line_chars"] = _per_text(line_owners[again], n, (chars[line_ends] - chars[line_starts])[again])

@@ -79,6 +79,17 @@ def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(end) + 1, np.searchsorted(texts.bounds, starts, "right") - 1
 
 
+def line_spans(texts: Texts, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all lines with a word, without their newlines, and the text that each belongs to."""
+    starts = np.unique(np.concatenate([texts.bounds[:-1], np.flatnonzero(texts.data == 0x0A) + 1]))
+    starts = starts[starts < len(texts.data)]
+    ends = np.append(starts[1:], len(texts.data))
+    ends -= texts.data[ends - 1] == 0x0A
+    worded = np.searchsorted(word_starts, ends) > np.searchsorted(word_starts, starts)
+    starts = starts[worded]
+    return starts, ends[worded], np.searchsorted(texts.bounds, starts, "right") - 1
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes, eight bytes at a time for all spans together."""
     padded = np.zeros(len(data) + 8, np.uint8)
