@@ -61,28 +61,28 @@ def _measure(texts: Texts, lengths: tuple[int, ...]) -> dict[str, np.ndarray]:
     return out
 
 
-def repetition_coverage(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                        lengths: tuple[int, ...] = tuple(MAX_REPEATED)) -> DataFrame:
-    """Measure how far each document repeats itself; one row per input row.
+def repetition_coverage(docs: DataFrame, text: str = "text", lengths: tuple[int, ...] = tuple(MAX_REPEATED)) -> DataFrame:
+    """Measure how far each document repeats itself.
 
-    Returns the key and, as long: ``n_words``, ``word_chars`` (code points in
+    Adds to each row, as long: ``n_words``, ``word_chars`` (code points in
     words), ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one),
     ``dup_line_chars``, ``n_repeat_words`` (words in 3-word windows found more
     than once) and for each length n ``dup_<n>gram_chars``, the characters under
     runs of n words that occurred before in the document. Null and empty texts
-    have zeros; other columns of the input play no part.
+    have zeros. Columns of these names are replaced.
     """
     names = [*_COUNTS, *(f"dup_{n}gram_chars" for n in lengths)]
+    docs = docs.drop(*names)
+    at = docs.columns.index(text)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_measure(block, lengths) for block in text_blocks(batch.column(1))]
+            found = [_measure(block, lengths) for block in text_blocks(batch.column(at))]
             if found:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(np.concatenate([f[c] for f in found])) for c in names)], [key, *names])
+                added = [pa.array(np.concatenate([f[c] for f in found])) for c in names]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *names])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(measure, ", ".join([f"`{key}` {kind}", *(f"{c} long" for c in names)]))
+    return docs.mapInArrow(measure, ", ".join([*(f"`{c}` {kind}" for c, kind in docs.dtypes), *(f"{c} long" for c in names)]))
 
 
 def repeats_little(limits: Mapping[int, float] = MAX_REPEATED, lines: float = MAX_REPEATED_LINES) -> Column:
@@ -93,7 +93,7 @@ def repeats_little(limits: Mapping[int, float] = MAX_REPEATED, lines: float = MA
     return within
 
 
-def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
+def quality_rules(docs: DataFrame, text: str = "text", min_words: int = 50) -> DataFrame:
     """Judge every document: too short, mostly repeated three-word windows, or too much repetition.
 
     Adds to ``repetition_coverage`` the columns ``base_failed`` (under
@@ -101,7 +101,7 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     Null and empty texts fail.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (repetition_coverage(docs, key, text)
+    return (repetition_coverage(docs, text)
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & repeats_little()))
 
@@ -109,5 +109,5 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict and its measures for each row of ``documents``."""
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    judged = quality_rules(read_table(spark, data_dir, "documents"))
+    judged = quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
     return judged.select(*first, *(c for c in judged.columns if c not in first))
