@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_SHAPE = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
+NUMBER_SHAPE = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+# Zero stays zero whatever its exponent, but the cast refuses a large one.
+ZERO_SHAPE = r"\A *[+-]?0+(\.0+)?([eE][+-]?[0-9]+)? *\z"
 
 
 def whole_number(c: Column | str, precision: int = 38) -> Column:
     """Text to DECIMAL(precision, 0); NULL when the text is not a fitting number."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(NUMBER_SHAPE), F.trim(col).try_cast(f"decimal({precision},0)"))
+    kind = f"decimal({precision},0)"
+    return (F.when(col.rlike(ZERO_SHAPE), F.lit(0).cast(kind))
+            .when(col.rlike(NUMBER_SHAPE), F.trim(col).try_cast(kind)))
 
 
 def cast_violation(raw: Column | str, converted: Column) -> Column:

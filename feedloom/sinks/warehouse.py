@@ -10,13 +10,13 @@ load never leans on the table to reject bad rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.contract import TableContract, max_key, with_defaults, with_surrogate_key
-from feedloom.sources.workspace import new_work_dir, remove_work_dir
 
 
 def _q(name: str) -> str:
@@ -105,22 +105,32 @@ class Warehouse:
     def reload(self, batch: DataFrame, contract: TableContract, defaults_at: dt.datetime | None = None) -> None:
         """Replace the table's rows with one batch, keeping the table definition.
 
-        The batch, with its keys, is first written to a staging folder; the
-        table is overwritten from that copy only after the staging write has
-        succeeded, so a failing batch leaves the old rows in place.
+        The batch, with its keys, is written to a new folder, and the table
+        then moves there.  A write that fails leaves the table as it was.  The
+        folder of the old rows stays, for readers that still use it.
         """
         name = self.table(contract.name)
-        target_cols = self.spark.table(name).columns
+        kinds = self.spark.table(name).schema
         ready = with_defaults(batch, contract, defaults_at)
         ident = contract.identity
         if ident is not None:
             ready = with_surrogate_key(ready.drop(ident.name) if ident.name in ready.columns else ready, ident.name, 0)
-        staging = new_work_dir(self.spark, "staging")
-        ready.select(*[F.col(_q(c)) for c in target_cols]).write.parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        staged.write.insertInto(name, overwrite=True)
+        db, schema, table = contract.name.split(".")
+        folder = f"{self.root}/{db}/{schema}/{table.lower()}-{uuid.uuid4().hex[:12]}"
+        ready.select(*[F.col(_q(f.name)).cast(f.dataType) for f in kinds]).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {name}")
-        remove_work_dir(self.spark, staging)
+
+
+def append_external(rows: DataFrame, contract: TableContract, url: str, table: str, options: dict, at: dt.datetime | None = None,
+                    fmt: str = "jdbc") -> None:
+    """Append conformed rows to an external table, with keys above its largest where this job makes them."""
+    ready, ident = with_defaults(rows, contract, at), contract.identity
+    if ident is not None and fmt == "jdbc":
+        stored = rows.sparkSession.read.format(fmt).option("url", url).option("dbtable", table).options(**options).load()
+        largest = stored.agg(F.max(F.col(_q(ident.name)).cast("decimal(38,0)"))).first()[0]
+        ready = with_surrogate_key(ready.drop(ident.name), ident.name, int(largest or 0))
+    write_external(ready, url, table, options, fmt=fmt)
 
 
 def write_external(df: DataFrame, url: str, table: str, options: dict | None = None,
@@ -129,8 +139,11 @@ def write_external(df: DataFrame, url: str, table: str, options: dict | None = N
 
     Options (credentials, database, schema, warehouse, role, ``batchsize``,
     ``numPartitions``) pass straight to the connector.  Columns are matched
-    by name: the JDBC writer names every column in its INSERT.  Append never
+    by name: the JDBC writer names every column in its INSERT, other connectors
+    are told to match by name and ignore what the table lacks.  Append never
     truncates.
     """
+    if fmt != "jdbc":
+        options = {"column_mapping": "name", "column_mismatch_behavior": "ignore", **(options or {})}
     (df.write.format(fmt).option("url", url).option("dbtable", table)
      .options(**(options or {})).mode(mode).save())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from zoneinfo import available_timezones
 
 from feedloom.functions.text import duplicate_names, rename_names, standardize_name
 from feedloom.functions.time import DEFAULT_ZONE
@@ -130,6 +131,12 @@ class FeedSpec:
         missing = [k for k in REQUIRED_KEYS if k not in obj]
         if missing:
             raise ConfigError(f"config of feed {feed_name!r} lacks required keys: {', '.join(missing)}")
+        kinds = {"rename_cols": dict, "remove_from_col": dict, "date_columns": list, "gender_columns": list, "time_zone": str}
+        wrong = [k for k, kind in kinds.items() if not isinstance(obj.get(k) or kind(), kind)]
+        if wrong:
+            raise ConfigError(f"config of feed {feed_name!r} has values of the wrong type: {', '.join(wrong)}")
+        if obj.get("time_zone") and obj["time_zone"] not in available_timezones():
+            raise ConfigError(f"config of feed {feed_name!r} names an unknown time zone")
         return cls(
             feed_name=feed_name,
             database=obj["snowflake_db"],

@@ -1,8 +1,9 @@
 """Where jobs put staging data, checkpoints and tables they create.
 
-The shared folder is the session's ``spark.checkpoint.dir`` (on a cluster a
-distributed file system every executor sees).  Only a local-mode session
-without that setting gets a fresh private folder, made once per session.
+The shared folder is the session's ``spark.checkpoint.dir``, or the checkpoint
+folder that its program has set (on a cluster a distributed file system that
+every executor sees).  Only a local session without either gets a private
+folder, made once per session.
 """
 
 from __future__ import annotations
@@ -13,35 +14,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_made: dict[str, str] = {}
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up from ``spark.checkpoint.dir``.
-
-    When the setting is absent and the master is local, a new folder is made
-    and recorded in the session; on a cluster the setting is required.
-    """
+    """The session's checkpoint folder; set from ``work_root`` if it has none yet."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
-        configured = tempfile.mkdtemp(prefix="feedloom-")
-        spark.conf.set(_CONF, configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(spark))
+    return sc.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this library's staging data and tables."""
-    configured = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
-    if not configured:
-        ensure_checkpoint_dir(spark)
-        configured = spark.conf.get(_CONF)
-    return configured.rstrip("/")
+    sc = spark.sparkContext
+    found = spark.conf.get(_CONF, None) or sc.getCheckpointDir() or _made.get(sc.applicationId)
+    if not found:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
+        found = _made[sc.applicationId] = tempfile.mkdtemp(prefix="feedloom-")
+    return found.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators.contract import ColumnSpec, TableContract, with_surrogate_key
-from feedloom.plans.load import (feed_paths, header_drift, load_feed, load_from_config, quarantine_location,
+from feedloom.operators.feed_audit import name_drift
+from feedloom.plans.load import (feed_paths, load_all_feeds, load_external, load_feed, load_from_config, quarantine_location,
                                  reload_target, resume_pending)
 from feedloom.sinks.warehouse import RejectedBatch, Warehouse, write_external
 from feedloom.sources.configs import ConfigError, FeedSpec
@@ -83,9 +84,9 @@ def test_quarantine_load_appends_accepted_and_quarantines_rejects(spark, scratch
     assert len({r["ID"] for r in stored.values()}) == 3
     rejects = spark.read.parquet(quarantine_location(wh, CONTRACT.name)).collect()
     assert sorted(tuple(r["reasons"]) for r in rejects) == [("CUSTOMER_ID:cast",), ("GENDER:width",)]
-    drift = {os.path.basename(p): d for p, d in out.drift.items()}
-    assert drift["b.CSV"] == (("NOTES",), ())
-    assert drift["c.csv"] == ((), ("BEHAVIORAL_DATA_POLICY", "PURCHASE_HISTORY"))
+    per_file = {os.path.basename(r["path"]): tuple(r)[1:] for r in out.per_file.collect()}
+    assert per_file == {"a.csv": (1, 2, [], []), "b.CSV": (2, 0, ["NOTES"], []),
+                        "c.csv": (0, 0, [], ["BEHAVIORAL_DATA_POLICY", "PURCHASE_HISTORY"])}
     # Running the load again appends the rows again, with new keys.
     load_from_config(spark, CONFIG, "segments", scratch, {CONTRACT.name: CONTRACT}, wh, AT, "quarantine")
     again = wh.read(CONTRACT.name)
@@ -158,7 +159,7 @@ def test_resume_loads_pending_files_once(spark, scratch):
 
 
 def test_header_drift_helper():
-    assert header_drift(["Customer ID", "Notes"], SPEC, CONTRACT) == (
+    assert name_drift(["Customer ID", "Notes"], SPEC, [c.name for c in CONTRACT.loaded]) == (
         ("NOTES",), ("BEHAVIORAL_DATA_POLICY", "GENDER", "PURCHASE_HISTORY"))
 
 
@@ -208,3 +209,58 @@ def test_read_feed_column_order_is_stable(spark, scratch):
     paths = feed_paths(spark, scratch, "segments")
     first = read_feed(spark, paths).columns
     assert read_feed(spark, list(reversed(paths))).columns == first
+
+
+def test_failed_reload_keeps_the_old_rows(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    wh.create(CONTRACT)
+    rows = spark.createDataFrame([(1, "M"), (2, "F")], "CUSTOMER_ID int, GENDER string").withColumn("CUSTOMER_ID", F.col("CUSTOMER_ID").cast("decimal(38,0)"))
+    wh.append(rows, CONTRACT, defaults_at=AT)
+    breaks = F.when(F.col("GENDER") == "F", F.raise_error(F.lit("disk full")).cast("string")).otherwise(F.col("GENDER"))
+    with pytest.raises(Exception, match="disk full"):
+        wh.reload(rows.withColumn("GENDER", breaks), CONTRACT, defaults_at=AT)
+    assert sorted(r["GENDER"] for r in wh.read(CONTRACT.name).collect()) == ["F", "M"]
+    wh.reload(rows.limit(1), CONTRACT, defaults_at=AT)
+    wh.append(rows, CONTRACT, defaults_at=AT)
+    assert wh.read(CONTRACT.name).count() == 3
+
+
+def test_one_broken_config_leaves_the_other_feeds_alone(spark, scratch):
+    _write_files(scratch)
+    broken = {"zone": '"time_zone": "Mars/Olympus", ', "pattern": "", "list": ""}
+    configs = [("segments", CONFIG), ("zone", CONFIG[:1] + broken["zone"] + CONFIG[1:]),
+               ("pattern", CONFIG.replace('"policy"', '"("')),
+               ("list", CONFIG.replace('{"Behavioral Data": "BEHAVIORAL_DATA_POLICY"}', '["Behavioral Data"]'))]
+    for name in ("zone", "pattern", "list"):
+        _write_files(scratch, {f"{name}/a.csv": FILES["segments/2025/01/01/a.csv"]})
+    columns = [(CONTRACT.name, c.ordinal, c.name, c.declared_type, c.nullable, c.default_expr, c.identity, c.primary_key) for c in CONTRACT.columns]
+    declared = spark.createDataFrame(columns, "target_table string, ordinal int, column_name string, declared_type string, "
+                                              "nullable boolean, default_expr string, identity boolean, primary_key boolean")
+    wh = _warehouse(spark, scratch)
+    out = load_all_feeds(spark, spark.createDataFrame(configs, "feed_name string, config_json string"), declared, scratch, wh, AT)
+    assert {r["feed_name"]: (r["status"], r["accepted_rows"]) for r in out.collect()} == {
+        "segments": ("loaded", 3), "zone": ("failed", 0), "pattern": ("failed", 0), "list": ("failed", 0)}
+    assert wh.read(CONTRACT.name).count() == 3
+
+
+def test_many_header_layouts_make_one_scan(spark, scratch):
+    names = [f"Column {i}" for i in range(50)]
+    _write_files(scratch, {f"many/{i}.csv": f"{names[i]},Shared\n{i},x\n" for i in range(50)})
+    rows = read_feed(spark, feed_paths(spark, scratch, "many"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count(" csv") == 1
+    assert all(r[f"Column {i}"] == str(i) and r["Shared"] == "x" for r in rows.collect()
+               for i in [int(os.path.basename(r["_source_file"])[:-4])])
+
+
+def test_load_into_an_external_warehouse_in_one_call(spark, scratch):
+    _write_files(scratch)
+    url = f"jdbc:derby:memory:feed{uuid.uuid4().hex[:8]};create=true"
+    empty = spark.createDataFrame([], "ID decimal(31,0), CUSTOMER_ID decimal(31,0), GENDER string, BEHAVIORAL_DATA_POLICY string, "
+                                      "PURCHASE_HISTORY date, LOAD_TIME timestamp_ntz")
+    empty.write.format("jdbc").option("url", url).option("dbtable", "SEGMENTS").save()
+    for _ in range(2):
+        out = load_external(spark, CONFIG, "segments", scratch, {CONTRACT.name: CONTRACT}, _warehouse(spark, scratch), url, {}, AT, "quarantine")
+        assert (out.accepted_rows, out.rejected_rows) == (3, 2)
+    rows = spark.read.format("jdbc").option("url", url).option("dbtable", "SEGMENTS").load().collect()
+    assert sorted(int(r["ID"]) for r in rows) and len({r["ID"] for r in rows}) == 6
+    assert sorted(str(r["GENDER"]) for r in rows) == ["", "", "F", "F", "M", "M"]
