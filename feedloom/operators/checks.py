@@ -182,29 +182,36 @@ def validation_report(df: DataFrame, value_column: str = "GENDER", date_column:
                       batch_column: str = "LOAD_TIME") -> DataFrame:
     """The five post-load checks as one long table of text values.
 
-    Columns: check_name, column_name, group_key, value.  The values of the
-    whole table come from a global aggregate, which an empty table has too;
-    the counts per value and per load from one aggregation over both.
+    Columns: check_name, column_name, group_key, value.  One scan of the
+    three needed columns feeds a single aggregation over the grouping sets
+    (), (value column) and (load stamp); each set is combined map-side
+    before the shuffle.  A row that counts for nothing joins the table's, so
+    that an empty table has totals too.
     """
     v, d, b = F.col(_q(value_column)), F.col(_q(date_column)), F.col(_q(batch_column))
+    rows = df.select(v.alias("_v"), d.alias("_d"), b.alias("_b"), F.lit(1).alias("_n"))
+    extra = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema[:3]], F.lit(0).alias("_n"))
+    agg = (rows.union(extra).groupingSets([[], ["_v"], ["_b"]], "_v", "_b")
+           .agg(F.sum("_n").alias("n"), F.count_if(F.col("_d").isNull() & (F.col("_n") == 1)).alias("nulls"),
+                F.min("_d").alias("lo"), F.max("_d").alias("hi"), F.grouping_id().alias("_g"))
+           .where("_g = 3 OR n > 0"))
     none = F.lit(None).cast("string")
 
     def result(check: str, column: Column, key: Column, value: Column) -> Column:
         return F.struct(F.lit(check).alias("check_name"), column.alias("column_name"), key.alias("group_key"),
                         value.alias("value"))
 
-    whole = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(d.isNull()).alias("nulls"), F.min(d).alias("lo"), F.max(d).alias("hi"))
-    single = whole.select(F.inline(F.array(
+    # grouping_id: 3 = () , 1 = (value column), 2 = (load stamp)
+    whole = F.array(
         result("row_count", none, none, F.col("n").cast("string")),
         result("null_count", F.lit(date_column), none, F.col("nulls").cast("string")),
         result("min", F.lit(date_column), none, F.date_format("lo", "yyyy-MM-dd")),
-        result("max", F.lit(date_column), none, F.date_format("hi", "yyyy-MM-dd")))))
-    groups = (df.select(v.alias("_v"), b.alias("_b")).groupingSets([["_v"], ["_b"]], "_v", "_b")
-              .agg(F.count(F.lit(1)).alias("n"), F.grouping("_v").alias("_by_load")))
-    by_value = result("value_counts", F.lit(value_column), F.col("_v").cast("string"), F.col("n").cast("string"))
-    by_load = result("load_batches", F.lit(batch_column), F.date_format("_b", "yyyy-MM-dd HH:mm:ss"), F.col("n").cast("string"))
-    counts = groups.select(F.when(F.col("_by_load") == 1, by_load).otherwise(by_value).alias("r")).select("r.*")
-    return single.unionByName(counts)
+        result("max", F.lit(date_column), none, F.date_format("hi", "yyyy-MM-dd")))
+    by_value = F.array(result("value_counts", F.lit(value_column), F.col("_v").cast("string"),
+                              F.col("n").cast("string")))
+    by_batch = F.array(result("load_batches", F.lit(batch_column),
+                              F.date_format("_b", "yyyy-MM-dd HH:mm:ss"), F.col("n").cast("string")))
+    return agg.select(F.inline(F.when(F.col("_g") == 3, whole).when(F.col("_g") == 1, by_value).otherwise(by_batch)))
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:

@@ -124,3 +124,10 @@ def test_strict_dates_agree_with_lenient(spark, texts):
     rows = df.select(month_first_date("v", lenient=False).alias("s"), month_first_date("v", lenient=True).alias("l"))
     for r in rows.collect():
         assert r["s"] is None or r["s"] == r["l"]
+
+
+def test_whole_number_edges(spark):
+    from feedloom.functions.numbers import whole_number
+    texts = ["12\n", "0e50", "-0.0E99", " 12 ", "1e2"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", whole_number("t").alias("n")).collect()
+    assert {r["t"]: None if r["n"] is None else int(r["n"]) for r in rows} == {"12\n": None, "0e50": 0, "-0.0E99": 0, " 12 ": 12, "1e2": 100}

@@ -61,3 +61,21 @@ def test_snapshot_table_is_keyed_and_replaced(spark, sf001, sf0001):
     assert again.select("CUSTOMER_ID").distinct().count() == again.count()
     plan = _plan(spark.table(name).groupBy("CUSTOMER_ID").count())
     assert "Exchange" not in plan  # bucketed by the key: no shuffle to group by it
+
+
+def test_validation_report_of_an_empty_table(spark):
+    from feedloom.operators.checks import validation_report
+    empty = spark.createDataFrame([], "GENDER string, PURCHASE_HISTORY date, LOAD_TIME timestamp_ntz")
+    assert {(r["check_name"], r["value"]) for r in validation_report(empty).collect()} == {
+        ("row_count", "0"), ("null_count", "0"), ("min", None), ("max", None)}
+
+
+def test_header_drift_with_many_renames(spark):
+    from feedloom.operators.contract import ColumnSpec, TableContract
+    from feedloom.operators.feed_audit import header_drift_report
+    from feedloom.sources.configs import FeedSpec
+    spec = FeedSpec("f", "DB", "S", "T", "W", "R", rename_cols={f"c{i}": f"c{i + 1}" for i in range(30)})
+    contract = TableContract("DB.S.T", (ColumnSpec("C30", 1, "STRING"), ColumnSpec("OTHER", 2, "STRING")))
+    files = spark.createDataFrame([(1, "f", "c0,Extra"), (2, "f", "other")], "file_id long, feed_name string, header string")
+    got = {r["file_id"]: (r["dropped"], r["missing"]) for r in header_drift_report(files, {"f": spec}, {"DB.S.T": contract}).collect()}
+    assert got == {1: (["EXTRA", "LOAD_TIME"], ["OTHER"]), 2: (["LOAD_TIME"], ["C30"])}
