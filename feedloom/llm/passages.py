@@ -35,7 +35,7 @@ RESOLVE_BYTES = 1 << 20
 
 _LOW = np.uint64(0xFFFFFFFF)
 #: A place is the number of a text's first window in question, shifted by _BITS, plus how many follow in a row.
-_BITS, _MOST = 16, 0xFFFF
+_BITS, _MOST = 28, (1 << 28) - 1
 _NO_KEY = -(1 << 63)
 
 
@@ -82,7 +82,7 @@ class Units:
         padded = np.concatenate([texts.data, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(texts.data) + 1, "<u8", padded, strides=(1,))
         out = np.zeros(max(n, 0), np.uint64)
-        for at in range(0, self.gram if n > 0 else 0, 8):
+        for at in (*range(0, self.gram - 8, 8), self.gram - 8) if n > 0 else ():
             out = mix(out + eights[at : at + n])
         return out, owners
 
@@ -164,9 +164,15 @@ def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "d
             if order:
                 own = np.concatenate(order)
                 known = np.fromiter((p is None for p in passages), bool, len(passages))
+                whose, starts, windows = np.repeat(keys, sizes)[own], places[own] >> _BITS, places[own] & _MOST
+                # Known repeats that follow on each other go on as one.
+                joined = known[1:] & known[:-1] & (whose[1:] == whose[:-1]) & (starts[1:] == starts[:-1] + windows[:-1])
+                heads = np.flatnonzero(~np.append(False, joined))
+                windows, known = np.add.reduceat(windows, heads), known[heads]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(known, 0, hashes[own])), pa.array(np.where(known, own + 1, 0)), pa.array(np.repeat(keys, sizes)[own]),
-                     pa.array(places[own]), pa.array(passages, pa.binary())], ["anchor", "salt", "_key", "place", "passage"])
+                    [pa.array(np.where(known, 0, hashes[own[heads]])), pa.array(np.where(known, heads + 1, 0)), pa.array(whose[heads]),
+                     pa.array(starts[heads] << _BITS | windows), pa.array([passages[i] for i in heads.tolist()], pa.binary())],
+                    ["anchor", "salt", "_key", "place", "passage"])
 
     around = docs.join(places, "_key").select(*docs.columns, "_places").mapInArrow(
         cut_out, "anchor long, salt long, _key long, place long, passage binary")

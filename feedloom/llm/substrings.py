@@ -113,7 +113,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names)
 
     fields = [f"`{c}` {kind}" for c, kind in (docs.dtypes + list(added.items()))]
-    found = with_repeats(docs, Units(size, 32, words=False), lambda found: repeated_strings(found, size), key, text)
+    found = with_repeats(docs, Units(size, 20, words=False), lambda found: repeated_strings(found, size), key, text)
     return found.mapInArrow(remove, ", ".join(fields))
 
 
