@@ -109,6 +109,9 @@ def train_licences(lines: list[str], seed: int = 0) -> LicenceModel:
             part = words[at : len(words) - gone + at]
             examples.append(" ".join([*around, *part] if rng.random() < 0.5 else [*part, *around]))
             labels.append(CLASSES.index(family))
+            # One of the notice's words alone is no notice.
+            examples.append(" ".join([*around, words[rng.integers(len(words))], *filler[rng.integers(len(filler))][: rng.integers(1, 12)]]))
+            labels.append(CLASSES.index(NONE))
     notices = np.concatenate([own for _, own in pairs])
     _, _, owners, _, grams = _grams(_texts(lines or ["text"]))
     suspect = set(grams[1][1][np.isin(grams[1][0], notices)].tolist())

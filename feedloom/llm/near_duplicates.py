@@ -96,6 +96,7 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
     """Compare the documents of each bucket; rows come ordered by bucket."""
 
     def bucket(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        rows = rows.take(pa.array(np.unique(np.asarray(rows["key"]), return_index=True)[1])).combine_chunks()
         found = [shingle_sets(block) for block in text_blocks(rows["text"])]
         sizes = np.concatenate([np.diff(bounds) for _, bounds in found])
         similar = _links(np.concatenate([own for own, _ in found]), np.append(0, np.cumsum(sizes)), similarity)

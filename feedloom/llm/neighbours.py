@@ -23,11 +23,11 @@ from feedloom.sources.tables import read_table
 #: Most vectors that the parts and the classifier are learnt from.
 SAMPLE = 8192
 #: Vectors that a part is meant to hold, and the most parts that the sample can tell apart.
-PART_SIZE, MOST_PARTS = 2500, 256
+PART_SIZE, MOST_PARTS = 20_000, 256
 #: Share of the sample's true neighbours that the parts looked into must hold.
-RECALL = 0.98
+RECALL = 0.95
 #: Vectors, and queries, that one task compares at a time.
-BLOCK = 8192
+BLOCK = 16_384
 
 
 def _neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:

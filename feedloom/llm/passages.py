@@ -155,7 +155,7 @@ def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "d
             rows = np.argsort(keys, kind="stable")
             for row in rows[np.append(True, keys[rows][1:] != keys[rows][:-1])].tolist():
                 own = np.arange(ends[row] - sizes[row], ends[row])
-                own = own[np.argsort(places[own])]
+                own = own[np.unique(places[own], return_index=True)[1]]
                 order.append(own)
                 cut = units.cut(texts[row].as_py().encode(), (places[own] >> _BITS).tolist(), (places[own] & _MOST).tolist())
                 for passage in cut:

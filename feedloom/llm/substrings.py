@@ -23,12 +23,12 @@ SIZE = 100
 
 
 def sort_suffixes(data: np.ndarray, depth: int = SIZE) -> np.ndarray:
-    """Starts of all suffixes of ``data``, ordered by at least their first ``depth`` bytes."""
+    """Starts of all suffixes of ``data``, as if zeros followed it, ordered by at least their first ``depth`` bytes."""
     n = len(data)
     padded = np.concatenate([data, np.zeros(depth, np.uint8)])
     # A suffix is smaller than its successor if the next byte that differs from its first is larger.
     changes = np.flatnonzero(data[1:] != data[:-1])
-    rising = np.append(data[changes + 1] > data[changes], True)
+    rising = np.append(data[changes + 1] > data[changes], data[-1] == 0)
     small = rising[np.searchsorted(changes, np.arange(n))]
 
     direct = np.flatnonzero(small)
@@ -49,6 +49,7 @@ def sort_suffixes(data: np.ndarray, depth: int = SIZE) -> np.ndarray:
             for part in np.split(before, np.flatnonzero(first[1:] != first[:-1]) + 1):
                 waiting[data[part[0]]].append(part)
 
+    place(np.array([n]))
     for byte in range(256):
         while waiting[byte]:
             part = np.concatenate(waiting[byte])
