@@ -47,8 +47,8 @@ OTHER_NOTICES = ["Licensed under the terms of the license agreement", "Released
                  "Use of this work is subject to the license", "Distributed under the house license, version 1"]
 #: Lines of the corpus that show what is no licence; taken from so many documents.
 SAMPLE_DOCUMENTS = 300
-#: Probability from which a line counts as a licence, and share of a notice's word pairs that confirms a family.
-PROBABLE, CONFIRMED = 0.5, 0.6
+#: Probability from which a line counts as a licence, and share of a notice's word pairs that confirms a family, or any licence.
+PROBABLE, CONFIRMED, LIKE = 0.5, 0.6, 0.4
 _SLOTS = 1 << 20
 
 # Letters of either case count as one; digits stay, and other ASCII characters part words.
@@ -97,9 +97,10 @@ def train_licences(lines: list[str], seed: int = 0) -> LicenceModel:
     """Train on the notices and on lines of the corpus, which count as no licence unless they hold a notice."""
     rng = np.random.default_rng(seed)
     known = [(family, notice) for family, notices in NOTICES.items() for notice in notices] + [(UNKNOWN, n) for n in OTHER_NOTICES]
-    pairs = [(family, np.unique(_grams(_texts([notice]))[4][1][0])) for family, notice in known if family != UNKNOWN]
+    pairs = [(family, np.unique(_grams(_texts([notice]))[4][1][0])) for family, notice in known]
     examples, labels = [], []
-    filler = [line.split() for line in lines] or [["text"]]
+    filler = [line.split() for line in lines if line.split()] or [["text"]]
+    vocabulary = sorted({word for _, notice in known for word in notice.split()})
     for family, notice in known:
         words = notice.split()
         for _ in range(30):
@@ -109,8 +110,9 @@ def train_licences(lines: list[str], seed: int = 0) -> LicenceModel:
             part = words[at : len(words) - gone + at]
             examples.append(" ".join([*around, *part] if rng.random() < 0.5 else [*part, *around]))
             labels.append(CLASSES.index(family))
-            # One of the notice's words alone is no notice.
-            examples.append(" ".join([*around, words[rng.integers(len(words))], *filler[rng.integers(len(filler))][: rng.integers(1, 12)]]))
+            # The words of notices by themselves, however many, are no notice.
+            loose = rng.choice(vocabulary, rng.integers(1, len(vocabulary)) if rng.random() < 0.3 else 1)
+            examples.append(" ".join(w for word in loose for w in (word, filler[rng.integers(len(filler))][0])))
             labels.append(CLASSES.index(NONE))
     notices = np.concatenate([own for _, own in pairs])
     _, _, owners, _, grams = _grams(_texts(lines or ["text"]))
@@ -158,6 +160,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
                     for family, notice in model.pairs:
                         shares[family] = max(shares.get(family, 0), float(np.isin(notice, here).mean()))
                     family = names[2 + int(np.argmax(chance[at, 2:]))]
+                    if max(shares.values()) < LIKE:
+                        continue
                     if shares[family] < CONFIRMED:
                         family = UNKNOWN
                     base = int(block.bounds[owners[at]])
