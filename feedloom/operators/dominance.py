@@ -7,8 +7,9 @@ pair within a group; instead the ``b`` axis is cut into dyadic blocks: every
 is 0 (L is the highest bit where b and b0 differ).  Per block, a running count
 ordered by ``a`` (queries sorted before points at equal ``a``) gives the points
 strictly before the query.  Work is O(rows x bits) rows, all shuffled by
-(group, level, block); the widest blocks hold one group's points at the top
-levels, where the window streams them sorted rather than holding them.
+(group, level, block); only odd blocks are ever asked for, so the even half of
+the points is left out.  The widest blocks hold half of one group's points,
+which the window streams sorted rather than holding them.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ def count_before_above(points: DataFrame, queries: DataFrame, group: str, bits:
     levels = F.explode(F.sequence(F.lit(0), F.lit(bits)))
     pts = (points.select(F.col(group).alias("_g"), F.col("a").alias("_a"), F.col("b").cast("long").alias("_b"))
            .select("_g", "_a", levels.alias("_l"), "_b")
+           .where(F.expr("((_b >> _l) & 1) = 1"))  # queries only ask for odd blocks
            .select("_g", "_l", F.expr("_b >> _l").alias("_k"), "_a",
                    F.lit(1).alias("_pt"), F.lit(None).cast(queries.schema["qid"].dataType).alias("_q")))
     qs = (queries.select(F.col("qid").alias("_q"), F.col(group).alias("_g"), F.col("a0").alias("_a"),

@@ -23,6 +23,8 @@ def feed_spec(spark: SparkSession, data_dir: str, feed_name: str) -> FeedSpec:
             .select("config_json").limit(2).collect())
     if not rows:
         raise KeyError(f"no config for feed {feed_name!r}")
+    if len(rows) > 1:
+        raise ValueError(f"more than one config for feed {feed_name!r}")
     return FeedSpec.from_json(rows[0][0], feed_name)
 
 
