@@ -49,6 +49,16 @@ def value_counts_by_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.value_counts_by_load(_target(spark, data_dir))
 
 
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state of a customer's data, with the time span in which it was current."""
+    return history.key_history(_target(spark, data_dir))
+
+
+def segment_movement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who stayed in their segmentation group, moved or were new, month by month."""
+    return history.group_movement(_target(spark, data_dir))
+
+
 def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact profile of every target column."""
     return checks.column_profile(_target(spark, data_dir))
@@ -154,10 +164,10 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 CATEGORY_DISTRIBUTION_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows FROM loaded_rows GROUP BY {c}"
     for c, k in TARGET_COLUMNS if k == "text")
-_CONTENT = ", ".join(c for c, _ in TARGET_COLUMNS if c not in ("ID", "LOAD_TIME"))
+CONTENT_COLUMNS = ", ".join(c for c, _ in TARGET_COLUMNS if c not in ("ID", "LOAD_TIME"))
 DUPLICATE_LOAD_BATCHES_SQL = f"""
-WITH g AS (SELECT {_CONTENT}, LOAD_TIME, count(*) AS n FROM loaded_rows GROUP BY ALL),
-m AS (SELECT *, min(LOAD_TIME) OVER (PARTITION BY {_CONTENT}) AS first_time FROM g)
+WITH g AS (SELECT {CONTENT_COLUMNS}, LOAD_TIME, count(*) AS n FROM loaded_rows GROUP BY ALL),
+m AS (SELECT *, min(LOAD_TIME) OVER (PARTITION BY {CONTENT_COLUMNS}) AS first_time FROM g)
 SELECT LOAD_TIME, sum(n)::BIGINT AS rows,
        sum(CASE WHEN LOAD_TIME > first_time THEN n ELSE 0 END)::BIGINT AS repeated_rows
 FROM m GROUP BY LOAD_TIME
@@ -176,3 +186,24 @@ UNION ALL SELECT 'max', 'PURCHASE_HISTORY', NULL, strftime(max(PURCHASE_HISTORY)
 UNION ALL SELECT 'load_batches', 'LOAD_TIME', strftime(LOAD_TIME, '%Y-%m-%d %H:%M:%S'), CAST(count(*) AS VARCHAR)
   FROM loaded_rows GROUP BY LOAD_TIME
 """
+
+STATE_COLUMNS = CONTENT_COLUMNS.replace("CUSTOMER_ID, ", "")
+CUSTOMER_HISTORY_SQL = f"""
+WITH per_load AS (
+    SELECT * FROM loaded_rows WHERE CUSTOMER_ID IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY CUSTOMER_ID, LOAD_TIME ORDER BY ID DESC) = 1),
+states AS (
+    SELECT * FROM (SELECT *, row(1, {STATE_COLUMNS}) AS now, lag(row(1, {STATE_COLUMNS})) OVER (PARTITION BY CUSTOMER_ID ORDER BY LOAD_TIME NULLS FIRST) AS before
+                   FROM per_load)
+    WHERE now IS DISTINCT FROM before)
+SELECT CUSTOMER_ID, LOAD_TIME AS VALID_FROM, lead(LOAD_TIME) OVER (PARTITION BY CUSTOMER_ID ORDER BY LOAD_TIME NULLS FIRST) AS VALID_TO, {STATE_COLUMNS}
+FROM states"""
+SEGMENT_MOVEMENT_SQL = """
+WITH loads AS (SELECT * FROM loaded_rows WHERE CUSTOMER_ID IS NOT NULL AND LOAD_TIME IS NOT NULL),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(LOAD_TIME)), date_trunc('month', max(LOAD_TIME)), INTERVAL 1 MONTH))::DATE AS month FROM loads),
+ends AS (
+    SELECT month, CUSTOMER_ID, SEGMENTATION_GROUP AS g FROM months JOIN loads ON LOAD_TIME < month + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY month, CUSTOMER_ID ORDER BY LOAD_TIME DESC, ID DESC, SEGMENTATION_GROUP DESC NULLS LAST) = 1)
+SELECT e.month, p.CUSTOMER_ID IS NULL AS is_new, p.g AS from_group, e.g AS to_group, count(*) AS customers
+FROM ends e LEFT JOIN ends p ON p.CUSTOMER_ID = e.CUSTOMER_ID AND p.month = e.month - INTERVAL 1 MONTH
+GROUP BY ALL"""

@@ -109,12 +109,16 @@ class Warehouse:
         then moves there.  A write that fails leaves the table as it was.  The
         folder of the old rows stays, for readers that still use it.
         """
-        name = self.table(contract.name)
-        kinds = self.spark.table(name).schema
         ready = with_defaults(batch, contract, defaults_at)
         ident = contract.identity
         if ident is not None:
             ready = with_surrogate_key(ready.drop(ident.name) if ident.name in ready.columns else ready, ident.name, 0)
+        self.rewrite(ready, contract)
+
+    def rewrite(self, ready: DataFrame, contract: TableContract) -> None:
+        """Make the given rows, keys included, the table's only ones; they may derive from the table itself."""
+        name = self.table(contract.name)
+        kinds = self.spark.table(name).schema
         db, schema, table = contract.name.split(".")
         folder = f"{self.root}/{db}/{schema}/{table.lower()}-{uuid.uuid4().hex[:12]}"
         ready.select(*[F.col(_q(f.name)).cast(f.dataType) for f in kinds]).write.parquet(folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.contract import ColumnSpec, TableContract, with_surrogate_key
 from feedloom.operators.feed_audit import name_drift
 from feedloom.plans.load import (feed_paths, load_all_feeds, load_external, load_feed, load_from_config, quarantine_location,
-                                 reload_target, resume_pending)
+                                 reload_target, resume_pending, undo_repeated_loads)
 from feedloom.sinks.warehouse import RejectedBatch, Warehouse, write_external
 from feedloom.sources.configs import ConfigError, FeedSpec
 from feedloom.sources.csv_feed import read_feed
@@ -264,3 +264,16 @@ def test_load_into_an_external_warehouse_in_one_call(spark, scratch):
     rows = spark.read.format("jdbc").option("url", url).option("dbtable", "SEGMENTS").load().collect()
     assert sorted(int(r["ID"]) for r in rows) and len({r["ID"] for r in rows}) == 6
     assert sorted(str(r["GENDER"]) for r in rows) == ["", "", "F", "F", "M", "M"]
+
+
+def test_undo_repeated_loads_keeps_all_other_rows_and_keys(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    wh.create(CONTRACT)
+    rows = spark.createDataFrame([(1, "M"), (2, "F")], "CUSTOMER_ID int, GENDER string").withColumn("CUSTOMER_ID", F.col("CUSTOMER_ID").cast("decimal(38,0)"))
+    for days, batch in enumerate([rows, rows, rows.where("GENDER = 'M'").union(rows.selectExpr("CUSTOMER_ID + 5", "GENDER"))]):
+        wh.append(batch, CONTRACT, defaults_at=AT + dt.timedelta(days=days))
+    before = {tuple(r) for r in wh.read(CONTRACT.name).collect()}
+    undo_repeated_loads(CONTRACT, wh)
+    after = {tuple(r) for r in wh.read(CONTRACT.name).collect()}
+    gone = before - after
+    assert after < before and len(gone) == 2 and {r[-1].day for r in gone} == {21}

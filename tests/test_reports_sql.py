@@ -22,6 +22,8 @@ CASES = {
     "category_distribution": (tr.category_distribution_job, tr.CATEGORY_DISTRIBUTION_SQL),
     "duplicate_load_batches": (tr.duplicate_load_batches_job, tr.DUPLICATE_LOAD_BATCHES_SQL),
     "latest_customer_snapshot": (tr.latest_customer_snapshot_job, tr.LATEST_CUSTOMER_SNAPSHOT_SQL),
+    "customer_history": (tr.customer_history_job, tr.CUSTOMER_HISTORY_SQL),
+    "segment_movement": (tr.segment_movement_job, tr.SEGMENT_MOVEMENT_SQL),
     "value_counts_by_load": (tr.value_counts_by_load_job, tr.VALUE_COUNTS_BY_LOAD_SQL),
     "key_audit": (tr.key_audit_job, tr.KEY_AUDIT_SQL),
     "not_null_audit": (tr.not_null_audit_job, tr.NOT_NULL_AUDIT_SQL),
