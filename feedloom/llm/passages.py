@@ -37,6 +37,8 @@ _LOW = np.uint64(0xFFFFFFFF)
 #: A place is the number of a text's first window in question, shifted by _BITS, plus how many follow in a row.
 _BITS, _MOST = 28, (1 << 28) - 1
 _NO_KEY = -(1 << 63)
+#: Shift of a row's number in its batch, above the first windows of its text.
+_ROW = 40
 
 
 @dataclass
@@ -143,28 +145,32 @@ def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "d
     # An odd salt says that the anchor is shared within its block; salts from 2 on spread all but the first there.
     several = F.count("*").over(Window.partitionBy("anchor", F.expr("salt DIV 2"))) > 1
     places = (anchors.withColumn("several", several).where("salt % 2 = 1 OR several")
-              .groupBy("_key").agg(F.collect_list(F.struct("place", "anchor")).alias("_places")))
+              .groupBy("_key").agg(F.collect_list("place").alias("_places")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, sizes = batch.column("_places"), pc.list_value_length(batch.column("_places")).to_numpy()
-            hashes, places = np.asarray(found.flatten().field("anchor")), np.asarray(found.flatten().field("place"))
-            ends, keys, texts = np.cumsum(sizes), np.asarray(batch.column("_key")), batch.column(at)
+        for batch in filter(len, batches):
+            places, sizes = np.asarray(batch.column("_places").flatten()), pc.list_value_length(batch.column("_places")).to_numpy()
+            shared = np.repeat(np.arange(len(batch)), sizes) << _ROW | places >> _BITS
+            # The anchors are found again, which takes less than moving their hashes.
+            named = [(hashes, block.first + owners.astype(np.int64), starts, windows) for block in text_blocks(batch.column(at))
+                     for hashes, owners, starts, windows in [units.anchors(block)]]
+            hashes, rows, starts, windows = (np.concatenate(c) for c in zip(*named, strict=True))
+            use = np.isin(rows << _ROW | starts, shared)
+            hashes, rows, starts, windows = hashes[use].view(np.int64), rows[use], starts[use], windows[use]
+            bounds, keys, texts = np.searchsorted(rows, np.arange(len(batch) + 1)), np.asarray(batch.column("_key")), batch.column(at)
             seen: set[bytes] = set()
             passages, order = [], []
-            rows = np.argsort(keys, kind="stable")
-            for row in rows[np.append(True, keys[rows][1:] != keys[rows][:-1])].tolist():
-                own = np.arange(ends[row] - sizes[row], ends[row])
-                own = own[np.unique(places[own], return_index=True)[1]]
-                order.append(own)
-                cut = units.cut(texts[row].as_py().encode(), (places[own] >> _BITS).tolist(), (places[own] & _MOST).tolist())
-                for passage in cut:
+            first = np.argsort(keys, kind="stable")
+            for row in first[np.append(True, keys[first][1:] != keys[first][:-1])].tolist():
+                own = slice(bounds[row], bounds[row + 1])
+                order.append(np.arange(own.start, own.stop))
+                for passage in units.cut(texts[row].as_py().encode(), starts[own].tolist(), windows[own].tolist()):
                     passages.append(None if passage in seen else passage)
                     seen.add(passage)
             if order:
                 own = np.concatenate(order)
                 known = np.fromiter((p is None for p in passages), bool, len(passages))
-                whose, starts, windows = np.repeat(keys, sizes)[own], places[own] >> _BITS, places[own] & _MOST
+                whose, starts, windows = keys[rows[own]], starts[own], windows[own]
                 # Known repeats that follow on each other go on as one.
                 joined = known[1:] & known[:-1] & (whose[1:] == whose[:-1]) & (starts[1:] == starts[:-1] + windows[:-1])
                 heads = np.flatnonzero(~np.append(False, joined))
