@@ -158,7 +158,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
 
     ``ranks_path`` names a rank file that the tasks' machines can read. No
     special tokens are used: their names in a text are encoded as plain text.
-    A null text is an empty one and has an empty array.
+    A null text is an empty one and has an empty array. One word, as
+    SPLIT_PATTERN cuts them, may have up to 8 MB.
     """
     at = docs.columns.index(text)
 

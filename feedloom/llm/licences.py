@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.linear import fit_softmax, softmax
-from feedloom.llm.words import Texts, line_spans, repeats, span_hashes, text_blocks, window_hashes, word_spans
+from feedloom.llm.words import Texts, line_spans, span_hashes, text_blocks, window_hashes, word_spans
 from feedloom.sources.tables import read_table
 
 #: Usual notices of each family.
