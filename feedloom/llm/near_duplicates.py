@@ -92,6 +92,17 @@ def _links(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> np.ndarra
     return similar
 
 
+def _firsts(similar: np.ndarray) -> np.ndarray:
+    """For each set the first one that it is similar to, directly or through others; itself if there is none before."""
+    first = np.full(len(similar), -1)
+    for i in range(len(similar)):
+        new = np.array([i] if first[i] < 0 else [], np.int64)
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(similar[new].any(axis=0) & (first < 0))
+    return first
+
+
 def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Compare the documents of each bucket; rows come ordered by bucket."""
 
@@ -113,8 +124,7 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         for both in before.values():
             if len(both) > 1:
                 counted[np.ix_(both, both)] = False
-        least = np.where(similar, keys[None, :], keys[:, None]).min(axis=1)
-        return keys, np.minimum(least, keys), counted.sum(axis=1)
+        return keys, keys[_firsts(similar)], counted.sum(axis=1)
 
     def compared(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         out = [found for rows in tables if len(rows) > 1 and (found := bucket(rows))]

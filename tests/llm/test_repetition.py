@@ -101,7 +101,7 @@ def similar_groups(docs: dict[int, str]) -> dict[int, tuple[int, int]]:
 def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, sf0001):
     from tests.llm.conftest import prose
     words = prose(9, 300).split()
-    edited = [" ".join(words[:i] + ["new"] * (i % 3) + words[i:]) for i in range(0, 300, 30)]
+    edited = [" ".join(words[:i] + ["new"] * (i // 30 % 3) + words[i:]) for i in range(0, 300, 30)]
     copies = spark.createDataFrame([(100 + i, t) for i, t in enumerate(edited)], "doc_id long, text string")
     for frame in (odd_docs.select("doc_id", "text").unionByName(copies), read_table(spark, sf0001, "documents")):
         wanted = similar_groups(documents(frame))
@@ -111,3 +111,14 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, sf0001):
     assert near_duplicates(no_docs).count() == 0
     assert runs_needed(0.8, 0.999) > runs_needed(0.8, 0.9) >= 1
     assert document_groups(spark, sf0001).columns == ["doc_id", "class_id", "n_links"]
+
+
+def test_near_duplicates_joined_by_their_last_document(spark):
+    from tests.llm.conftest import prose
+    rows = []
+    for i in range(20):
+        words = prose(500 + i, 200).split()
+        # The first two are similar to the third, but not to each other.
+        rows += [(i, " ".join(words[:176])), (100 + i, " ".join(words[24:])), (200 + i, " ".join(words))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == {k: (k % 100, 2 if k >= 200 else 1) for k, _ in rows}
