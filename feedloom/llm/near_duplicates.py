@@ -4,7 +4,8 @@ A document is the set of its runs of five words. In each run of the join, all
 sets are split by a sampled member: the one with the smallest hash, which two
 similar sets share with a probability equal to their Jaccard similarity.
 Buckets that stay large are split again by further members; small ones are
-compared set by set. One run may part a similar pair, so there are as many runs
+compared set by set. What no split makes small, such as many near copies of one
+page, is dealt into blocks, and each pair of blocks is compared by itself. One run may part a similar pair, so there are as many runs
 as the wanted recall takes.
 """
 
@@ -104,13 +105,16 @@ def _firsts(similar: np.ndarray) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Compare the documents of each bucket; rows come ordered by bucket."""
+    """Compare the documents of each cell, a bucket or two blocks of one; rows come ordered by cell."""
 
     def bucket(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
         rows = rows.take(pa.array(np.unique(np.asarray(rows["key"]), return_index=True)[1])).combine_chunks()
         found = [shingle_sets(block) for block in text_blocks(rows["text"])]
         sizes = np.concatenate([np.diff(bounds) for _, bounds in found])
         similar = _links(np.concatenate([own for own, _ in found]), np.append(0, np.cumsum(sizes)), similarity)
+        # Where two blocks meet, pairs within either are left to the block's own cell.
+        side = np.asarray(rows["side"])
+        similar &= (side[:, None] == 0) | (side[:, None] != side[None, :])
         linked = np.flatnonzero(similar.any(axis=1))
         if not len(linked):
             return None
@@ -134,16 +138,28 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
     held: pa.Table | None = None
     for batch in batches:
         rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
-        buckets = np.asarray(rows["bucket"])
-        cuts = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1])
+        cells = np.asarray(rows["cell"])
+        cuts = np.concatenate([[0], np.flatnonzero(cells[1:] != cells[:-1]) + 1])
         yield from compared([rows.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
         held = rows.slice(cuts[-1]) if len(rows) else None
     if held is not None:
         yield from compared([held.combine_chunks()])
 
 
+def deal_cells(members: DataFrame) -> DataFrame:
+    """Deal the members of each bucket into its ``blocks``, and each block into a cell with every block.
+
+    Adds ``cell`` and ``side``: 0 in the cell of a block with itself, otherwise 1 or 2 for the two blocks that meet.
+    """
+    own, other = F.col("own"), F.col("other")
+    members = members.withColumn("own", F.pmod(F.xxhash64("key"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.when(F.col("blocks") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+    side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
+    return members.withColumns({"cell": cell, "side": side}).drop("own", "other", "blocks")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
-                    recall: float = RECALL) -> DataFrame:
+                    recall: float = RECALL, small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """Group documents whose sets of five-word runs are similar, directly or through others.
 
     Returns a row per document: the key; ``class_id``, the smallest key of its
@@ -151,7 +167,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     Documents with the same set, such as exact copies, are compared once and
     share both values. The key must be a whole number; rows without one are
     left out, repeated rows are each returned. A document without words is
-    alone in its group.
+    alone in its group. Buckets of up to ``small_bucket`` sets are compared
+    whole, larger ones in blocks of about that size.
     """
     runs = runs_needed(similarity, recall)
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
@@ -174,16 +191,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     nodes = first.select("key", F.posexplode("paths").alias("nth", "bucket"), "paths").select(
         "key", "nth", "bucket", F.when(F.col("nth") % DEPTH > 0, F.element_at("paths", F.col("nth"))).alias("parent"))
     sizes = nodes.groupBy("bucket").count().where("count > 1")
-    done = sizes.where(F.col("count") <= SMALL_BUCKET)
-    large = sizes.where(F.col("count") > SMALL_BUCKET).select("bucket")
-    last = nodes.where(F.col("nth") % DEPTH == DEPTH - 1).join(large, "bucket", "left_semi")
-    nodes = nodes.join(done.select("bucket"), "bucket", "left_semi")
-    split_off = nodes.where("parent IS NOT NULL").join(large.withColumnRenamed("bucket", "parent"), "parent", "left_semi")
+    done = sizes.where(F.col("count") <= small_bucket)
+    large = sizes.where(F.col("count") > small_bucket).select("bucket", F.ceil(F.col("count") / small_bucket).alias("blocks"))
+    last = nodes.where(F.col("nth") % DEPTH == DEPTH - 1).join(large, "bucket")
+    nodes = nodes.join(done.select("bucket"), "bucket", "left_semi").withColumn("blocks", F.lit(1).cast("long"))
+    split_off = nodes.where("parent IS NOT NULL").join(large.select(F.col("bucket").alias("parent")), "parent", "left_semi")
     chosen = nodes.where("parent IS NULL").unionByName(split_off).unionByName(last)
-    buckets = chosen.groupBy("key").agg(F.transform(F.array_sort(F.collect_list(F.struct("nth", "bucket"))), lambda n: n["bucket"]).alias("buckets"))
+    places = chosen.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("nth", "bucket", "blocks"))).alias("places"))
+    members = docs.join(places, "key").select("key", "text", F.col("places.bucket").alias("buckets"), F.explode("places").alias("place"))
 
-    met = (docs.join(buckets, "key").select("key", "text", "buckets", F.explode("buckets").alias("bucket"))
-           .repartition("bucket").sortWithinPartitions("bucket")
+    met = (deal_cells(members.select("key", "text", "buckets", "place.bucket", "place.blocks"))
+           .repartition("cell").sortWithinPartitions("cell")
            .mapInArrow(lambda batches: _compare(batches, similarity), "key long, other long, links long"))
     ensure_checkpoint_dir(docs.sparkSession)
     met = met.checkpoint()

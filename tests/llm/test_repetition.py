@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from feedloom.llm.near_duplicates import document_groups, near_duplicates, runs_needed
+from feedloom.llm.near_duplicates import deal_cells, document_groups, near_duplicates, runs_needed
 from feedloom.llm.phrases import remove_recurring_phrases
 from feedloom.llm.quality import quality_rules, repetition_coverage
 from feedloom.llm.substrings import remove_repeated_strings, sort_suffixes
@@ -122,3 +122,20 @@ def test_near_duplicates_joined_by_their_last_document(spark):
         rows += [(i, " ".join(words[:176])), (100 + i, " ".join(words[24:])), (200 + i, " ".join(words))]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == {k: (k % 100, 2 if k >= 200 else 1) for k, _ in rows}
+
+
+def test_large_buckets_are_compared_in_bounded_cells(spark, sf0001):
+    members = spark.range(3000).selectExpr("id AS key", "7L AS bucket", "30L AS blocks")
+    cells = {}
+    for r in deal_cells(members).collect():
+        cells.setdefault(r["cell"], {}).setdefault(r["side"], set()).add(r["key"])
+    assert len(cells) == 30 * 31 // 2 and max(sum(map(len, c.values())) for c in cells.values()) < 300
+    # Every pair meets once.
+    assert sum(len(c[0]) * (len(c[0]) - 1) // 2 if 0 in c else len(c[1]) * len(c[2]) for c in cells.values()) == 3000 * 2999 // 2
+
+    from tests.llm.conftest import prose
+    words = prose(8, 300).split()
+    copies = spark.createDataFrame([(10**6 + i, " ".join([*words[:i], "new", *words[i:]])) for i in range(60)], "doc_id long, text string")
+    frame = read_table(spark, sf0001, "documents").select("doc_id", "text").unionByName(copies)
+    rows = near_duplicates(frame, small_bucket=8).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in rows} == similar_groups(documents(frame))
