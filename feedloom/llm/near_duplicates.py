@@ -28,12 +28,13 @@ from feedloom.sources.workspace import ensure_checkpoint_dir
 SHINGLE, SIMILARITY = 5, 0.8
 #: Share of the pairs at exactly that similarity that the runs are to find.
 RECALL = 0.999
-#: Buckets above this size are split further, up to DEPTH times in all.
-SMALL_BUCKET, DEPTH = 1000, 4
+#: Buckets above this size are split further, up to DEPTH times in all. Every split can part a similar pair,
+#: so more of them take more runs: 7 for two splits, 14 for four.
+SMALL_BUCKET, DEPTH = 1000, 2
 _COLUMNS = 4096
 
 
-def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, splits: int = 2) -> int:
+def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, splits: int = DEPTH) -> int:
     """Runs after which a pair has met at least once, where a run splits its bucket ``splits`` times."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**splits))
 
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     alone in its group. Buckets of up to ``small_bucket`` sets are compared
     whole, larger ones in blocks of about that size.
     """
-    runs = runs_needed(similarity, recall)
+    runs = runs_needed(similarity, recall, DEPTH)
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

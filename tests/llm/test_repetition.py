@@ -139,3 +139,14 @@ def test_large_buckets_are_compared_in_bounded_cells(spark, sf0001):
     frame = read_table(spark, sf0001, "documents").select("doc_id", "text").unionByName(copies)
     rows = near_duplicates(frame, small_bucket=8).collect()
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in rows} == similar_groups(documents(frame))
+
+
+def test_pairs_in_often_split_buckets_are_found(spark):
+    from tests.llm.conftest import prose
+    rows = []
+    for i in range(1000):
+        words = prose(10_000 + i, 44).split()
+        # 32 of 40 different runs of five words are common: just similar.
+        rows += [(2 * i, " ".join(words[:40])), (2 * i + 1, " ".join(words[4:]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), small_bucket=1)
+    assert found.where("n_links = 1").count() >= 2 * 995
