@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.language import UNDETERMINED, identify_languages, train_languages
+from feedloom.llm.language import UNDETERMINED, has_letter, identify_languages, train_languages
 from feedloom.llm.near_duplicates import near_duplicates
 from feedloom.llm.packing import pack_texts
 from feedloom.llm.phrases import remove_recurring_phrases
@@ -27,8 +27,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognizable language, and fill in the language where it is missing."""
-    found = identify_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents in no recognizable language, and fill in the language where it is missing.
+
+    If no document tells its language, there is nothing to learn from: all with a letter stay as they are.
+    """
+    model = train_languages(docs)
+    if not model.families.classes:
+        return docs.where(has_letter(F.col("text")))
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

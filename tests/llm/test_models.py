@@ -45,6 +45,14 @@ def test_toxicity_of_unseen_documents(spark, sf001, odd_docs, no_docs):
     assert score_toxicity(no_docs, train_toxicity(no_docs, labels.limit(0))).count() == 0
 
 
+def test_documents_stay_if_none_tells_its_language(spark, odd_docs, sf0001):
+    from corpus_pipeline import drop_unknown_languages
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    rows = drop_unknown_languages(spark, unlabelled, sf0001).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted([*range(3, 13), 6])
+    assert {r["lang"] for r in rows} == {None}
+
+
 def test_licence_notices_are_found_among_other_lines(spark, odd_docs, no_docs):
     from tests.llm.conftest import prose
     model = train_licences([prose(i, 40) for i in range(50)])
