@@ -2,8 +2,9 @@
 
 A logistic regression over word n-grams judges every line. It is trained on the
 notices below, cut and set among other words, and on lines of the corpus. A
-family counts only if one of its notices confirms it; a line that reads like a
-licence but matches none is ``unknown``.
+family counts only if one of its notices confirms it. Notices may run over
+several lines, so lines that none confirms are judged again together, up to a
+blank line. What reads like a licence but matches none is ``unknown``.
 """
 
 from __future__ import annotations
@@ -47,19 +48,25 @@ OTHER_NOTICES = ["Licensed under the terms of the license agreement", "Released
                  "Use of this work is subject to the license", "Distributed under the house license, version 1"]
 #: Lines of the corpus that show what is no licence; taken from so many documents.
 SAMPLE_DOCUMENTS = 300
-#: Probability from which a line counts as a licence, and share of a notice's word pairs that confirms a family, or any licence.
-PROBABLE, CONFIRMED, LIKE = 0.5, 0.6, 0.4
+#: Probability from which a line counts as a licence, and share of a notice's word pairs that confirms a family.
+PROBABLE, CONFIRMED = 0.5, 0.6
 _SLOTS = 1 << 20
 
 # Letters of either case count as one; digits stay, and other ASCII characters part words.
 _FOLD = np.array([b + 0x20 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() or b == 0x0A else 0x20 for b in range(256)], np.uint8)
 
 
-def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Lines of a block (start, end, text), the number of their words, and hashed n-grams of one to three words with their lines."""
+def _grams(texts: Texts, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Lines of a block (start, end, text), the number of their words, and hashed n-grams of one to three words with their lines.
+
+    With ``apart``, lines without a blank one between them count as one, except those it marks.
+    """
     folded = Texts(texts.first, _FOLD[texts.data], texts.bounds)
     starts, ends, _ = word_spans(folded)
     first, last, owners = line_spans(folded, starts)
+    if apart is not None and len(first):
+        new = np.append(True, (first[1:] != last[:-1] + 1) | (owners[1:] != owners[:-1]) | apart[1:] | apart[:-1])
+        first, last, owners = first[new], last[np.append(new[1:], True)], owners[new]
     line = np.searchsorted(first, starts, "right") - 1
     hashes = span_hashes(folded.data, starts, ends)
     grams = [(found, line[at]) for found, at in (window_hashes(hashes, line, size) for size in (1, 2, 3))]
@@ -73,11 +80,12 @@ def _texts(lines: list[str]) -> Texts:
 
 @dataclass
 class LicenceModel:
-    """Slots of known n-grams, their weights by class, and the word pairs of each notice."""
+    """Slots of known n-grams, their weights by class, the word pairs of each notice, and the probability from which no notice is needed."""
 
     slots: np.ndarray
     weights: np.ndarray
     pairs: list[tuple[str, np.ndarray]]
+    unconfirmed: float = PROBABLE
 
     def features(self, n: int, grams: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Known n-grams of n lines, each once a line: feature and line."""
@@ -86,6 +94,31 @@ class LicenceModel:
         known = np.unique(line[feature > 0].astype(np.int64) << 20 | feature[feature > 0])
         return known & (_SLOTS - 1), known >> 20
 
+    def confirmed(self, pairs: np.ndarray, family: str) -> bool:
+        """Whether word pairs hold enough of a notice of the family."""
+        return any(np.isin(notice, pairs).mean() >= CONFIRMED for name, notice in self.pairs if name == family)
+
+    def judge(self, words: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]]) -> dict[int, tuple[str, float]]:
+        """Family and probability of each line that may be a licence; ``unknown`` if no notice confirms its family."""
+        if not len(words):
+            return {}
+        chance = self.probabilities(words, grams)
+        lines = np.flatnonzero(chance[:, 0] < 1 - PROBABLE)
+        own = np.isin(grams[1][1], lines)
+        pairs, line = grams[1][0][own], grams[1][1][own]
+        order = np.argsort(line, kind="stable")
+        bounds = np.searchsorted(line[order], np.append(lines, len(words)))
+        found = {}
+        for i, at in enumerate(lines.tolist()):
+            family, score = CLASSES[2 + int(np.argmax(chance[at, 2:]))], float(1 - chance[at, 0])
+            here = pairs[order[bounds[i] : bounds[i + 1]]]
+            if self.confirmed(here, family):
+                found[at] = family, score
+            # Very long lines hold many words of notices by chance, but not next to each other.
+            elif score >= self.unconfirmed and any(np.isin(notice, here).any() for _, notice in self.pairs):
+                found[at] = UNKNOWN, score
+        return found
+
     def probabilities(self, words: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Probability of each class for each line."""
         feature, line = self.features(len(words), grams)
@@ -117,7 +150,9 @@ def train_licences(lines: list[str], seed: int = 0) -> LicenceModel:
     notices = np.concatenate([own for _, own in pairs])
     _, _, owners, _, grams = _grams(_texts(lines or ["text"]))
     suspect = set(grams[1][1][np.isin(grams[1][0], notices)].tolist())
-    examples += [line for i, line in enumerate(line for text in lines or ["text"] for line in text.split("\n") if line.strip()) if i not in suspect]
+    plain = [line for i, line in enumerate(line for text in lines or ["text"] for line in text.split("\n") if line.strip()) if i not in suspect]
+    held_out, plain = plain[::4], [line for i, line in enumerate(plain) if i % 4]
+    examples += plain
     labels += [CLASSES.index(NONE)] * (len(examples) - len(labels))
 
     slots = np.zeros(_SLOTS, np.int32)
@@ -130,42 +165,41 @@ def train_licences(lines: list[str], seed: int = 0) -> LicenceModel:
         feature, _ = model.features(len(words), grams)
         x[i, feature] = 1
     model.weights = fit_softmax(x, np.array(labels), len(CLASSES), penalty=1e-4, steps=300)
+    if held_out:
+        # No line that is known to be none may count as a licence.
+        model.unconfirmed = max(PROBABLE, float(1 - model.probabilities(*_grams(_texts(held_out))[3:])[:, 0].min()) + 1e-9)
     return model
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Find licence notices in every line of every document; one row per input row.
+    """Find licence notices in every line of every document, and in lines that follow each other; one row per input row.
 
     Returns the key; ``licence``, the family of the most probable notice,
     ``unknown`` if none is confirmed, or ``none``; ``score``, its
     probability; and ``notices``, all found: family, score, and byte offsets.
     Null and empty texts have none.
     """
-    names = np.array(CLASSES, object)
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 rows: list[list[dict]] = [[] for _ in range(len(block))]
                 first, last, owners, words, grams = _grams(block)
-                chance = model.probabilities(words, grams) if len(words) else np.zeros((0, len(CLASSES)))
-                lines = np.flatnonzero(chance[:, 0] < 1 - PROBABLE)
-                own = np.isin(grams[1][1], lines)
-                pairs, line = grams[1][0][own], grams[1][1][own]
-                order = np.argsort(line, kind="stable")
-                bounds = np.searchsorted(line[order], np.append(lines, len(words)))
-                for i, at in enumerate(lines.tolist()):
-                    here = pairs[order[bounds[i] : bounds[i + 1]]]
-                    shares = {}
-                    for family, notice in model.pairs:
-                        shares[family] = max(shares.get(family, 0), float(np.isin(notice, here).mean()))
-                    family = names[2 + int(np.argmax(chance[at, 2:]))]
-                    if max(shares.values()) < LIKE:
-                        continue
-                    if shares[family] < CONFIRMED:
-                        family = UNKNOWN
-                    base = int(block.bounds[owners[at]])
-                    rows[owners[at]].append({"family": family, "score": float(1 - chance[at, 0]), "start": int(first[at]) - base, "end": int(last[at]) - base})
+                lines = model.judge(words, grams)
+                apart = np.zeros(len(first), bool)
+                apart[[at for at, (family, _) in lines.items() if family != UNKNOWN]] = True
+                starts, ends, texts, words, grams = _grams(block, apart)
+                found = {(int(first[at]), int(last[at]), int(owners[at])): notice for at, notice in lines.items()}
+                for at, notice in model.judge(words, grams).items():
+                    inside = [n for n in found if starts[at] <= n[0] < ends[at]]
+                    if notice[0] != UNKNOWN and not any(found[n][0] != UNKNOWN for n in inside):
+                        for n in inside:
+                            del found[n]
+                        inside = []
+                    if not inside:
+                        found[int(starts[at]), int(ends[at]), int(texts[at])] = notice
+                for (start, end, text_at), (family, score) in sorted(found.items()):
+                    base = int(block.bounds[text_at])
+                    rows[text_at].append({"family": family, "score": score, "start": start - base, "end": end - base})
                 best = [max(found, key=lambda n: (n["family"] != UNKNOWN, n["score"]), default={"family": NONE, "score": 0.0}) for found in rows]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array([b["family"] for b in best]), pa.array([b["score"] for b in best]),

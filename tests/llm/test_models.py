@@ -58,6 +58,8 @@ def test_licence_notices_are_found_among_other_lines(spark, odd_docs, no_docs):
     model = train_licences([prose(i, 40) for i in range(50)])
     texts = {i: (family, f"{prose(i, 50)}\n{notices[0]}.\n{prose(i + 99, 20)}") for i, (family, notices) in enumerate(NOTICES.items())}
     texts[90] = ("unknown", "Licensed under the terms of the Acme house license")
+    texts[91] = ("unknown", "This software is distributed under the Boost Software License")
+    texts[92] = ("apache-2.0", f"{prose(7, 30)}\n\nLicensed under the Apache License,\nVersion 2.0\n\n{prose(8, 30)}")
     found = scan_licences(spark.createDataFrame([(i, t) for i, (_, t) in texts.items()], "doc_id long, text string"), model)
     assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: family for i, (family, _) in texts.items()}
     assert {r["licence"] for r in scan_licences(odd_docs, model).collect()} == {"none"}
