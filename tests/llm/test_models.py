@@ -81,6 +81,13 @@ def test_neighbours_against_all_pairs(spark, sf001):
     assert hits >= 0.9 * wanted
 
 
+def test_neighbours_through_several_parts(spark, sf001):
+    vectors, asks = read_table(spark, sf001, "embeddings"), F.col("vec_id") % 20 == 0
+    assert vectors.count() > 400
+    wanted, found = ({(r["query_id"], r["vec_id"]) for r in nearest_neighbours(vectors, asks, part_size=size).collect()} for size in (10**6, 100))
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+
+
 def test_neighbours_of_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]), (8, []), (9, [0.5, 1.0]), (10, [1.0])]
