@@ -66,19 +66,24 @@ def _digests(ends: DataFrame) -> DataFrame:
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row(path: tuple[int, int], own: list[int]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"a": [path[0]], "b": [path[1]], "first": [own[0]], "piece": [",".join(map(str, own))]})
+        path, own, done = None, [], []
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done, strict=True)], ["a", "b", "first", "piece"])
 
-        path, own = None, []
         for batch in batches:
             for a, b, conv in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if path != (a, b) or len(own) == _PIECE:
                     if own:
-                        yield row(path, own)
+                        done.append((*path, own[0], ",".join(map(str, own))))
                     path, own = (a, b), []
                 own.append(conv)
+            if done:
+                yield rows()
+                done = []
         if own:
-            yield row(path, own)
+            done.append((*path, own[0], ",".join(map(str, own))))
+            yield rows()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, digest = None, None
