@@ -3,20 +3,28 @@
 A declared target ``DB.SCHEMA.TABLE`` becomes the catalog table
 ``<prefix>db__schema.TABLE`` stored as Parquet under ``<root>/DB/SCHEMA``.
 Tables keep their declared types (``varchar(n)`` included) and defaults.
-Writes go through ``insertInto`` after the batch has been conformed, so a
-load never leans on the table to reject bad rows.
+Batches are conformed before they are written, so a load never leans on the
+table to reject bad rows.
+
+A batch is first written to a folder of its own, and its files are then moved
+into the table's.  So a write that fails leaves the table alone, and several
+loads can append to one table at a time.  New keys come from a range that each
+load draws for itself, without asking the table or the other loads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.contract import TableContract, max_key, with_defaults, with_surrogate_key
+from feedloom.operators.contract import TableContract, with_defaults, with_surrogate_key
+from feedloom.sources.workspace import move_files, remove_work_dir
 
 
 def _q(name: str) -> str:
@@ -31,6 +39,14 @@ def _sql_default(expr: str) -> str:
     return e
 
 
+def new_key_range() -> int:
+    """The start of a range of 10**19 keys that no other load draws; later loads draw higher ones.
+
+    It holds the time in microseconds and three random digits.
+    """
+    return (time.time_ns() // 1000 * 1000 + secrets.randbelow(1000)) * 10**19
+
+
 class RejectedBatch(ValueError):
     """A batch refused before the target was touched."""
 
@@ -84,23 +100,41 @@ class Warehouse:
     def read(self, target: str) -> DataFrame:
         return self.spark.table(self.table(target))
 
-    def append(self, batch: DataFrame, contract: TableContract, key_offset: int | None = None,
-               defaults_at: dt.datetime | None = None) -> None:
+    def location(self, target: str) -> str:
+        """The folder that holds the table's rows at present."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(target)}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"]
+
+    def append(self, batch: DataFrame, contract: TableContract, defaults_at: dt.datetime | None = None) -> None:
         """Append conformed rows: new surrogate keys, defaults for absent columns.
 
-        Rows are only added; nothing is deduplicated or updated.  Keys start
-        above the table's largest key (one writer per table at a time).
+        Rows are only added; nothing is deduplicated or updated.  Other loads
+        may append to the table at the same time.
         """
-        name = self.table(contract.name)
-        self.spark.sql(f"REFRESH TABLE {name}")
-        target_cols = self.spark.table(name).columns
         ready = with_defaults(batch, contract, defaults_at)
         ident = contract.identity
         if ident is not None:
-            offset = key_offset if key_offset is not None else max_key(self.spark.table(name), ident.name)
-            ready = with_surrogate_key(ready.drop(ident.name) if ident.name in ready.columns else ready,
-                                       ident.name, offset)
-        ready.select(*[F.col(_q(c)) for c in target_cols]).write.insertInto(name)
+            ready = with_surrogate_key(ready.drop(ident.name), ident.name, new_key_range())
+        staged = self.stage(ready, contract.name)
+        try:
+            self.publish(staged, contract.name)
+        finally:
+            remove_work_dir(self.spark, staged)
+
+    def stage(self, rows: DataFrame, target: str) -> str:
+        """Write rows with the table's columns and types to a new folder, outside the table."""
+        staged = f"{self.root}/_incoming/{uuid.uuid4().hex}"
+        try:
+            rows.select(*[F.col(_q(f.name)).cast(f.dataType) for f in self.read(target).schema]).write.parquet(staged)
+        except Exception:
+            remove_work_dir(self.spark, staged)
+            raise
+        return staged
+
+    def publish(self, staged: str, target: str) -> None:
+        """Make staged rows part of the table."""
+        move_files(self.spark, staged, self.location(target))
+        self.spark.sql(f"REFRESH TABLE {self.table(target)}")
 
     def reload(self, batch: DataFrame, contract: TableContract, defaults_at: dt.datetime | None = None) -> None:
         """Replace the table's rows with one batch, keeping the table definition.
@@ -117,11 +151,11 @@ class Warehouse:
 
     def rewrite(self, ready: DataFrame, contract: TableContract) -> None:
         """Make the given rows, keys included, the table's only ones; they may derive from the table itself."""
-        name = self.table(contract.name)
-        kinds = self.spark.table(name).schema
-        db, schema, table = contract.name.split(".")
-        folder = f"{self.root}/{db}/{schema}/{table.lower()}-{uuid.uuid4().hex[:12]}"
-        ready.select(*[F.col(_q(f.name)).cast(f.dataType) for f in kinds]).write.parquet(folder)
+        self.switch(self.stage(ready, contract.name), contract.name)
+
+    def switch(self, folder: str, target: str) -> None:
+        """Let a folder of staged rows be the table's content, in one step for readers."""
+        name = self.table(target)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 

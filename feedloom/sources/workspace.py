@@ -42,7 +42,23 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def remove_work_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run made with ``new_work_dir``, once nothing reads it any more."""
+    """Delete a folder or file that this run made, once nothing reads it any more."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def move_files(spark: SparkSession, written: str, folder: str) -> list[str]:
+    """Move the data files of a folder that this run has written into another one, under their own unique names; returns their new paths."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    source = path(written)
+    fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(path(folder))
+    moved = []
+    for status in fs.listStatus(source):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            if not fs.rename(status.getPath(), path(folder, name)):
+                raise OSError(f"could not move {name} to {folder}")
+            moved.append(path(folder, name).toString())
+    return moved

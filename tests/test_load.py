@@ -166,8 +166,7 @@ def test_header_drift_helper():
 def test_incremental_load_exactly_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     job = IncrementalLoad(spark, SPEC, CONTRACT, landing, os.path.join(scratch, "target"),
-                          os.path.join(scratch, "quarantine"), os.path.join(scratch, "ckpt"),
-                          headers=("Customer ID", "Gender", "Behavioral Data", "Purchase History"))
+                          os.path.join(scratch, "quarantine"), os.path.join(scratch, "ckpt"))
     items = list(FILES.items())
     _write_files(landing, dict(items[:1]))
     job.run_available()
