@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import checks, history
+from feedloom.operators import checks, history, load_history
 from feedloom.sources.tables import contract_of, read_table
 from feedloom.sources.workspace import new_work_dir
 
@@ -121,6 +121,14 @@ def latest_customer_snapshot_job(spark: SparkSession, data_dir: str, table: str
     return write_keyed_table(snap, name, "CUSTOMER_ID", location)
 
 
+def validation_history_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The target's checks right after each load.
+
+    ``store`` keeps partial results between runs, so that a later run reads only new loads (a fresh folder by default).
+    """
+    return load_history.validation_history(_target(spark, data_dir), store or new_work_dir(spark, "validation"))
+
+
 # -- expected results as SQL (DuckDB, tables registered as views by name) ---
 
 # Columns of the main target and their kinds, for SQL built per column.
