@@ -34,7 +34,8 @@ QUERY_BYTES, QUERY_TOKENS = 1 << 22, 1_000_000
 
 # A token's place is its word's number, shifted by PLACE_BITS, plus the offset of its first byte. A pair's
 # key orders the pairs of a word by rank, then from left to right, and ends in the offset of its second token.
-PLACE_BITS = 23
+# Long words have more bits for the offset, and no such key.
+PLACE_BITS, LONG_PLACE_BITS = 23, 40
 ENCODE_SQL = """
 WITH RECURSIVE steps(place, token, live) AS (
     SELECT place, token, true FROM word_bytes
@@ -67,13 +68,13 @@ WITH RECURSIVE steps(place, token, done) AS (
                     THEN (nth - coalesce(max(CASE WHEN merged IS DISTINCT FROM lowest THEN nth END) OVER w, 0)) % 2 = 1
                     ELSE nth = min(CASE WHEN merged = lowest THEN nth END) OVER (PARTITION BY word) END, false) AS taken
                 FROM (SELECT *, min(merged) OVER (PARTITION BY word) AS lowest
-                      FROM (SELECT place, place >> 23 AS word, token, row_number() OVER w AS nth, lead(token) OVER w AS next_token
-                            FROM steps WHERE NOT done WINDOW w AS (PARTITION BY place >> 23 ORDER BY place))
+                      FROM (SELECT place, place >> 40 AS word, token, row_number() OVER w AS nth, lead(token) OVER w AS next_token
+                            FROM steps WHERE NOT done WINDOW w AS (PARTITION BY place >> 40 ORDER BY place))
                       LEFT JOIN merges ON couple = (token::BIGINT << 32) | next_token)
                 WINDOW w AS (PARTITION BY word ORDER BY place)))
     WHERE NOT gone
 )
-SELECT list(token ORDER BY place) AS tokens FROM steps WHERE done GROUP BY place >> 23 ORDER BY place >> 23
+SELECT list(token ORDER BY place) AS tokens FROM steps WHERE done GROUP BY place >> 40 ORDER BY place >> 40
 """
 LONG_WORD = 100
 
@@ -118,16 +119,16 @@ class Encoder:
         self.db.register("given", merge_table(ranks))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM given")
 
-    def encode_words(self, words: list[bytes], sql: str) -> Iterator[bytes]:
+    def encode_words(self, words: list[bytes], long: bool) -> Iterator[bytes]:
         """Contract each word's bytes to tokens."""
         if not words:
             return iter(())
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         pos = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        place = (np.repeat(np.arange(len(words)), sizes) << PLACE_BITS) | pos
+        place = (np.repeat(np.arange(len(words)), sizes) << (LONG_PLACE_BITS if long else PLACE_BITS)) | pos
         self.db.register("word_bytes", pa.table(
             {"place": place, "token": self.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]}))
-        found = self.db.sql(sql).to_arrow_table()["tokens"].combine_chunks()
+        found = self.db.sql(ENCODE_LONG_SQL if long else ENCODE_SQL).to_arrow_table()["tokens"].combine_chunks()
         data, bounds = np.asarray(found.flatten(), np.int32).tobytes(), np.cumsum([0, *pc.list_value_length(found).to_pylist()]) * 4
         return (data[start:end] for start, end in pairwise(bounds.tolist()))
 
@@ -136,9 +137,9 @@ class Encoder:
         cut, tokens = [self.cut(piece) for piece in pieces], self.words
         fresh = {word: word.encode() for word in set(chain.from_iterable(cut)).difference(tokens)}
         tokens.update((word, self.ranks[data].to_bytes(4, "little")) for word, data in fresh.items() if data in self.ranks)
-        for sql, long in ((ENCODE_SQL, False), (ENCODE_LONG_SQL, True)):
+        for long in (False, True):
             rest = [word for word, data in fresh.items() if word not in tokens and (len(data) > LONG_WORD) == long]
-            tokens.update(zip(rest, self.encode_words([fresh[word] for word in rest], sql), strict=True))
+            tokens.update(zip(rest, self.encode_words([fresh[word] for word in rest], long), strict=True))
         self.known.update((piece, b"".join(map(tokens.__getitem__, own))) for piece, own in zip(pieces, cut, strict=True))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +159,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
 
     ``ranks_path`` names a rank file that the tasks' machines can read. No
     special tokens are used: their names in a text are encoded as plain text.
-    A null text is an empty one and has an empty array. One word, as
-    SPLIT_PATTERN cuts them, may have up to 8 MB.
+    A null text is an empty one and has an empty array.
     """
     at = docs.columns.index(text)
 

@@ -25,9 +25,14 @@ from feedloom.sources.tables import read_table
 NOTICES = {
     "apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-                   "Released under the Apache 2.0 license"],
+                   "Released under the Apache 2.0 license", "SPDX-License-Identifier: Apache-2.0"],
     "mit": ["Released under the MIT License", "Licensed under the MIT license",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "The software is provided as is, without warranty of any kind, express or implied, including but not limited to the "
+            "warranties of merchantability, fitness for a particular purpose and noninfringement", "SPDX-License-Identifier: MIT"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies",
+            "Licensed under the ISC License", "SPDX-License-Identifier: ISC"],
     "bsd": ["Licensed under the BSD 3-Clause License", "Use of this source code is governed by a BSD-style license",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU GPL v2 or later",
@@ -35,7 +40,8 @@ NOTICES = {
     "lgpl": ["Licensed under the GNU Lesser General Public License", "This library is released under the LGPL version 2.1"],
     "agpl": ["Licensed under the GNU Affero General Public License, version 3", "Released under the AGPL version 3"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License", "Licensed under the MPL 2.0"],
-    "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+              "Distributed under the terms of the Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "available under the Creative Commons Attribution-ShareAlike License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 License"],
     "public-domain": ["This work is released into the public domain", "Released under CC0 1.0 Universal"],
@@ -46,6 +52,11 @@ CLASSES = [NONE, UNKNOWN, *NOTICES]
 #: Licence notices of no particular family.
 OTHER_NOTICES = ["Licensed under the terms of the license agreement", "Released under a license of its own", "See the license file for the terms of use",
                  "Use of this work is subject to the license", "Distributed under the house license, version 1"]
+#: Sentences that speak of licences, terms and rights without being a notice.
+NO_NOTICES = ["You need a driving license to rent a car under the terms of the contract", "The city renewed the license of the restaurant last year",
+              "He lost his license after the accident", "The terms of the agreement were read to the public", "A fishing license is free of charge for any person under sixteen",
+              "All rights of the workers are protected by law", "The software was distributed to the schools in May",
+              "She asked for permission to use the hall for any purpose", "The public library is subject to the rules of the city"]
 #: Lines of the corpus that show what is no licence; taken from so many documents.
 SAMPLE_DOCUMENTS = 300
 #: Probability from which a line counts as a licence, and share of a notice's word pairs that confirms a family.
@@ -148,9 +159,15 @@ def train_licences(lines: list[str], seed: int = 0) -> LicenceModel:
             examples.append(" ".join(w for word in loose for w in (word, filler[rng.integers(len(filler))][0])))
             labels.append(CLASSES.index(NONE))
     notices = np.concatenate([own for _, own in pairs])
-    _, _, owners, _, grams = _grams(_texts(lines or ["text"]))
+    corpus = _texts(lines or ["text"])
+    first, last, _, _, grams = _grams(corpus)
     suspect = set(grams[1][1][np.isin(grams[1][0], notices)].tolist())
-    plain = [line for i, line in enumerate(line for text in lines or ["text"] for line in text.split("\n") if line.strip()) if i not in suspect]
+    plain = [corpus.data[a:b].tobytes().decode() for i, (a, b) in enumerate(zip(first, last, strict=True)) if i not in suspect]
+    for sentence in NO_NOTICES:
+        for cut in range(20):
+            around = filler[rng.integers(len(filler))][: rng.integers(0, 12)] if cut else []
+            examples.append(" ".join([*around, *sentence.split()]))
+            labels.append(CLASSES.index(NONE))
     held_out, plain = plain[::4], [line for i, line in enumerate(plain) if i % 4]
     examples += plain
     labels += [CLASSES.index(NONE)] * (len(examples) - len(labels))

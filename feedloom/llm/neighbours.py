@@ -9,6 +9,7 @@ there by exact scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +23,8 @@ from feedloom.sources.tables import read_table
 
 #: Most vectors that the parts and the classifier are learnt from.
 SAMPLE = 8192
-#: Vectors that a part is meant to hold, and the most parts that the sample can tell apart.
-PART_SIZE, MOST_PARTS = 20_000, 256
+#: The most parts that the sample can tell apart.
+MOST_PARTS = 256
 #: Share of the sample's true neighbours that the parts looked into must hold.
 RECALL = 0.95
 #: Vectors, and queries, that one task compares at a time.
@@ -123,14 +124,14 @@ def _nearest(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-                       recall: float = RECALL, part_size: int = PART_SIZE) -> DataFrame:
+                       recall: float = RECALL, parts: int | None = None) -> DataFrame:
     """Find the k vectors with the largest inner product for each row that ``queries`` selects.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal
     scores rank by smaller id, and a row is not its own neighbour. The key must
     be a whole number and not repeat. Vectors that are null, empty or zero, hold a null
-    or non-finite component, or differ in length from most, have no part. Up to ``part_size`` vectors are
-    all compared; more are dealt into parts of about that size.
+    or non-finite component, or differ in length from most, have no part. The number of ``parts``
+    grows with the square root of the table: 4 for 1000 vectors, 128 for a million.
     """
     usable = vectors.where(F.col(key).isNotNull() & usable_vector(F.col(vector))).select(
         F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
@@ -138,7 +139,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: st
     length, total = lengths[0] if lengths else (1, 0)
     usable = usable.where(F.size("vector") == length)
     sample = usable.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    parts = min(MOST_PARTS, -(-total // part_size))
+    parts = min(MOST_PARTS, parts or math.ceil(total**0.5 / 8))
     router = Router.fit(_matrix(sample), parts, recall) if total else Router(np.zeros((2, 1)))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

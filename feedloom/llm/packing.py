@@ -56,12 +56,14 @@ class Encoding:
     @cached_property
     def plain(self) -> tokenizers.Tokenizer:
         """The library that the format comes from."""
-        return tokenizers.Tokenizer.from_file(self.path)
+        out = tokenizers.Tokenizer.from_file(self.path)
+        out.encode_special_tokens = True
+        return out
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; names of special tokens in it stand for these."""
+        """Token ids of a text; names of special tokens in it are text like any other."""
         try:
-            return self.fast.encode_to_numpy(text, allowed_special="all")
+            return self.fast.encode_to_numpy(text, disallowed_special=())
         except ValueError:  # hundreds of thousands of white space characters in a row
             return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
 

@@ -27,7 +27,7 @@ SAMPLE_PER_LABEL = 1000
 BUCKETS = 1 << 20
 #: Word beginnings, in bytes, that are features beside the whole word.
 PREFIXES = (4, 5, 6)
-#: Chains are cut after so many words.
+#: Chains are laid out in rows of so many words.
 STRETCH = 64
 #: Log-likelihood ratio above which a feature counts as typical of toxic documents.
 TYPICAL = 40.0
@@ -62,13 +62,17 @@ class Words:
 
 
 class Chains:
-    """Words laid out as rows of up to STRETCH words of one text."""
+    """Words laid out as rows of up to STRETCH words of one text; a text's chain goes on from row to row."""
 
     def __init__(self, owners: np.ndarray):
         first = np.searchsorted(owners, owners)
         nth = np.arange(len(owners)) - first
         self.column = nth % STRETCH
         self.row = np.cumsum(self.column == 0) - 1
+        #: Rows that go on from the one before, by how many rows of their text come first.
+        turn = (nth // STRETCH)[self.column == 0]
+        later = np.argsort(turn, kind="stable")[np.count_nonzero(turn == 0) :]
+        self.later = np.split(later, np.flatnonzero(np.diff(turn[later])) + 1) if len(later) else []
         self.shape = (int(self.row[-1]) + 1 if len(owners) else 0, STRETCH)
         self.real = self.spread(np.ones(len(owners), bool), False)
 
@@ -79,14 +83,53 @@ class Chains:
         return table
 
 
+def _entries(chains: Chains, own: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each row hears from the words before it, and from those after it.
+
+    A full row passes messages on as a matrix, so rows are worked through together, and only these matrices one by one.
+    """
+    before, after = np.ones((2, own.shape[1])), np.ones((2, own.shape[1]))
+    if chains.later:
+        rows = np.concatenate(chains.later) - 1
+        full = own[:, rows]
+        through = np.eye(2)[:, :, None] * full[:, None, :, 0]
+        for t in range(1, STRETCH):
+            through = np.einsum("ji,jkr->ikr", steps, through) * full[:, None, :, t]
+            through /= through.sum(axis=(0, 1))
+        place = np.zeros(own.shape[1], np.int64)
+        place[rows] = np.arange(len(rows))
+        passes = np.zeros(own.shape[1], bool)
+        passes[rows] = True
+        for later in chains.later:
+            passed = steps.T @ np.einsum("ikr,kr->ir", through[:, :, place[later - 1]], before[:, later - 1])
+            before[:, later] = passed / passed.sum(axis=0)
+        # The last row of a text hears nothing from behind.
+        last = np.setdiff1d(np.concatenate(chains.later), rows)
+        heard = np.ones((2, len(last)))
+        for t in range(STRETCH - 1, 0, -1):
+            heard = np.where(chains.real[last, t], steps @ (own[:, last, t] * heard), heard)
+            heard /= heard.sum(axis=0)
+        said = np.ones_like(after)
+        said[:, last] = own[:, last, 0] * heard
+        for later in reversed(chains.later):
+            on = later[passes[later]]
+            said[:, on] = np.einsum("ikr,ir->kr", through[:, :, place[on]], after[:, on])
+            passed = steps @ said[:, later]
+            after[:, later - 1] = passed / passed.sum(axis=0)
+    return before, after
+
+
 def _forward_backward(chains: Chains, odds: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginal of the toxic tag for each word, and the expected number of each change of tags."""
+    """Marginal of the toxic tag for each word, and the expected number of each change of tags within rows."""
     own = np.stack([np.ones(chains.shape), chains.spread(odds, 1.0)])
+    before, after = _entries(chains, own, steps)
     ahead, back = np.empty_like(own), np.ones_like(own)
-    ahead[:, :, 0] = own[:, :, 0] / own[:, :, 0].sum(axis=0)
+    ahead[:, :, 0] = own[:, :, 0] * before
+    ahead[:, :, 0] /= ahead[:, :, 0].sum(axis=0)
     for t in range(1, STRETCH):
         new = (steps.T @ ahead[:, :, t - 1]) * own[:, :, t]
         ahead[:, :, t] = new / new.sum(axis=0)
+    back[:, :, -1] = after
     for t in range(STRETCH - 2, -1, -1):
         new = steps @ (own[:, :, t + 1] * back[:, :, t + 1])
         back[:, :, t] = np.where(chains.real[:, t + 1], new / new.sum(axis=0), 1.0)

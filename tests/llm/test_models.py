@@ -84,7 +84,7 @@ def test_neighbours_against_all_pairs(spark, sf001):
 def test_neighbours_through_several_parts(spark, sf001):
     vectors, asks = read_table(spark, sf001, "embeddings"), F.col("vec_id") % 20 == 0
     assert vectors.count() > 400
-    wanted, found = ({(r["query_id"], r["vec_id"]) for r in nearest_neighbours(vectors, asks, part_size=size).collect()} for size in (10**6, 100))
+    wanted, found = ({(r["query_id"], r["vec_id"]) for r in nearest_neighbours(vectors, asks, parts=n).collect()} for n in (1, 8))
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 
@@ -95,3 +95,39 @@ def test_neighbours_of_odd_vectors(spark):
     found = nearest_neighbours(vectors, F.col("vec_id") % 2 == 0, k=3).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 9, 0.5), (2, 1, 0, 1.0), (2, 2, 1, 1.0), (2, 3, 9, 0.5)]
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_chains_of_any_length_equal_one_pass_over_each():
+    from feedloom.llm import toxicity
+    rng = np.random.default_rng(2)
+    lengths = [1, 2, 63, 64, 65, 128, 129, 700, 5]
+    owners, odds, steps = np.repeat(np.arange(len(lengths)), lengths), np.exp(rng.normal(0, 2, sum(lengths))), np.exp(np.array([[1.5, -1.0], [-0.5, 2.0]]))
+    found, at = toxicity._forward_backward(toxicity.Chains(owners), odds, steps)[0], 0
+    for n in lengths:
+        own = np.stack([np.ones(n), odds[at : at + n]])
+        ahead, back = own.copy(), np.ones((2, n))
+        for t in range(1, n):
+            ahead[:, t] = (steps.T @ ahead[:, t - 1]) * own[:, t]
+            ahead[:, t] /= ahead[:, t].sum()
+        for t in range(n - 2, -1, -1):
+            back[:, t] = steps @ (own[:, t + 1] * back[:, t + 1])
+            back[:, t] /= back[:, t].sum()
+        both = ahead * back
+        assert np.allclose(found[at : at + n], both[1] / both.sum(axis=0), atol=1e-12)
+        at += n
+
+
+@pytest.mark.parametrize("text,family", [
+    ("Distributed under the terms of the Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("SPDX-License-Identifier: MIT", "mit"), ("Licensed under the Apache License, Version 2.0", "apache-2.0"),
+    ("You need a driving license to rent a car under the terms of the contract", "none"),
+    ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+     "MERCHANTABILITY,\nFITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+     "copyright notice and this permission notice appear in all copies.", "isc")])
+def test_licences_with_notices_in_the_training_lines(spark, text, family):
+    from tests.llm.conftest import prose
+    # Every sample text begins with a line without words and holds a notice, as corpora of code do.
+    model = train_licences([f"---\n{prose(i, 30)}\nLicensed under the Apache License, Version 2.0\n{prose(i + 50, 20)}" for i in range(50)])
+    rows = spark.createDataFrame([(1, f"{prose(3, 30)}\n\n{text}\n\n{prose(4, 30)}")], "doc_id long, text string")
+    assert scan_licences(rows, model).first()["licence"] == family

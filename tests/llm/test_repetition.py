@@ -150,3 +150,15 @@ def test_pairs_in_often_split_buckets_are_found(spark):
         rows += [(2 * i, " ".join(words[:40])), (2 * i + 1, " ".join(words[4:]))]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), small_bucket=1)
     assert found.where("n_links = 1").count() >= 2 * 995
+
+
+def test_phrases_do_not_reach_over_the_end_of_a_passage():
+    import numpy as np
+    from feedloom.llm.passages import Surroundings
+    from feedloom.llm.phrases import recurring_phrases
+    # Three passages of one window each; a word that is a NUL character must not stand for the end of a passage.
+    passages = [b"a b", b"b \0", b"\0 a"]
+    found = Surroundings(np.arange(3), np.zeros(3, np.int64), np.ones(3, np.int64), passages)
+    assert not recurring_phrases(found, 2).any()
+    found = Surroundings(np.arange(4), np.zeros(4, np.int64), np.ones(4, np.int64), [*passages, b"b \0"])
+    assert recurring_phrases(found, 2).tolist() == [False, False, False, True]

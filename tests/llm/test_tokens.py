@@ -28,6 +28,7 @@ def test_encoding_matches_tiktoken_and_decodes_to_the_same_bytes(spark, odd_docs
 def test_vocabulary_gives_the_ids_of_its_library(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     library, own = tokenizers.Tokenizer.from_file(path), Encoding(path)
+    library.encode_special_tokens = True  # a document can't insert control tokens
     for text in ("", "a <|endoftext|> b", "tab\téÉ  x\n", " " * 600_000 + "a"):
         assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
