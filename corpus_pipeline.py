@@ -22,7 +22,7 @@ from feedloom.sources.workspace import new_work_dir, remove_work_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves too much."""
+    """Drop documents that are too short or repeat themselves too much, null and empty texts included."""
     return quality_rules(docs).where("kept").select(*docs.columns)
 
 
@@ -45,8 +45,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_recurring_phrases(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut phrases that an earlier document has out of the texts, and drop documents of which nothing is left."""
-    found = remove_recurring_phrases(docs).where("n_removed < n_words")
+    """Cut phrases that an earlier document has out of the texts, and drop documents of which no word is left.
+
+    Line breaks and the other white space between the remaining words stay.
+    """
+    found = remove_recurring_phrases(docs, layout=True).where("n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
