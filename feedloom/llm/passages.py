@@ -15,6 +15,11 @@ the corpus, so the search goes in steps:
 Anchors and surroundings that a batch of documents has several times are
 settled there, except for the first. What one much-copied passage sends to a
 task therefore grows with the number of batches, not of its copies.
+
+A line that many otherwise different documents share has as many different
+surroundings. These are resolved in parts of bounded size, in different tasks if
+the line is frequent enough. Each part reports digests of the windows that it
+did not find repeated, and equal digests bring the parts together again.
 """
 
 from __future__ import annotations
@@ -25,13 +30,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.words import Texts, mix, repeats, span_hashes, text_blocks, window_hashes, word_spans
 
-#: Surroundings are resolved together up to about this many bytes, whole anchors at a time.
+#: Surroundings are resolved together up to about this many bytes: several whole anchors, or a part of a frequent one.
 RESOLVE_BYTES = 1 << 20
+#: An anchor with different surroundings in over this share of a batch's documents, and in over 64, is spread over tasks.
+FREQUENT = 0.125
 
 _LOW = np.uint64(0xFFFFFFFF)
 #: A place is the number of a text's first window in question, shifted by _BITS, plus how many follow in a row.
@@ -111,6 +119,11 @@ class Units:
         words = text.split()
         return [b" ".join(words[a : a + n + self.size - 1]) for a, n in zip(starts, windows, strict=True)]
 
+    def digests(self, passage: bytes, windows: list[int]) -> list[bytes]:
+        """128-bit digests of some windows of a passage, given by their numbers."""
+        units, glue = (passage.split(b" "), b" ".join) if self.words else (passage, bytes)
+        return [xxhash.xxh3_128_digest(glue(units[i : i + self.size])) for i in windows]
+
 
 def _salted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur more than once, and salts that leave the first of equal values at 0 and spread the others."""
@@ -118,7 +131,8 @@ def _salted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, np.where(later, 1 + np.arange(len(hashes)), 0)
 
 
-def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "doc_id", text: str = "text") -> DataFrame:
+def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "doc_id", text: str = "text",
+                 resolve_bytes: int = RESOLVE_BYTES) -> DataFrame:
     """Add ``_spans`` to each row: first windows of its repeats, and how many repeated windows follow in a row.
 
     The key must be a whole number. Rows without a key or text have no part.
@@ -175,44 +189,61 @@ def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, key: str = "d
                 joined = known[1:] & known[:-1] & (whose[1:] == whose[:-1]) & (starts[1:] == starts[:-1] + windows[:-1])
                 heads = np.flatnonzero(~np.append(False, joined))
                 windows, known = np.add.reduceat(windows, heads), known[heads]
+                anchors = np.where(known, 0, hashes[own[heads]])
+                names, counts = np.unique(anchors[~known], return_counts=True)
+                frequent = names[counts > max(64, FREQUENT * len(batch))]
+                salts = np.where(known, heads + 1, np.where(np.isin(anchors, frequent), 1 + (whose[0] & _MOST), 0))
+                # An empty passage tells the task with an anchor's other surroundings that some are elsewhere.
+                notes = np.zeros(len(frequent), np.int64)
+                columns = zip((anchors, salts, whose[heads], starts[heads] << _BITS | windows), (frequent, notes, notes, notes), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(known, 0, hashes[own[heads]])), pa.array(np.where(known, heads + 1, 0)), pa.array(whose[heads]),
-                     pa.array(starts[heads] << _BITS | windows), pa.array([passages[i] for i in heads.tolist()], pa.binary())],
+                    [*(pa.array(np.concatenate(c)) for c in columns),
+                     pa.array([*(passages[i] for i in heads.tolist()), *[b""] * len(frequent)], pa.binary())],
                     ["anchor", "salt", "_key", "place", "passage"])
 
     around = docs.join(places, "_key").select(*docs.columns, "_places").mapInArrow(
         cut_out, "anchor long, salt long, _key long, place long, passage binary")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, parted = [], 0, None
         for batch in batches:
             held.append(batch)
             size += batch.nbytes
-            if size < RESOLVE_BYTES:
+            if size < resolve_bytes:
                 continue
             rows = pa.Table.from_batches(held).combine_chunks()
             anchors = np.asarray(rows["anchor"])
             whole = int(np.searchsorted(anchors, anchors[-1]))
-            if whole:
-                yield _judged(rows.slice(0, whole), resolve)
-                held = rows.take(pa.array(np.arange(whole, len(rows)))).to_batches()
-                size = sum(b.nbytes for b in held)
+            if not whole:
+                whole, parted = len(rows), anchors[-1]
+            yield _judged(rows.slice(0, whole), units, resolve, parted)
+            held = rows.take(pa.array(np.arange(whole, len(rows)))).to_batches()
+            size = sum(b.nbytes for b in held)
         if held:
-            yield _judged(pa.Table.from_batches(held).combine_chunks(), resolve)
+            yield _judged(pa.Table.from_batches(held).combine_chunks(), units, resolve, parted)
 
+    # Only windows with a digest still wait for others like them; the rest are repeats, spread by their documents.
+    alike = Window.partitionBy("digest", F.expr("IF(digest IS NULL, _key, NULL)")).orderBy("_key", "place")
     spans = (around.repartition("anchor", "salt").sortWithinPartitions("anchor")
-             .mapInArrow(judge, "_key long, place long")
+             .mapInArrow(judge, "_key long, place long, digest binary")
+             .withColumn("rank", F.rank().over(alike)).where("digest IS NULL OR rank > 1")
              .groupBy("_key").agg(F.collect_list("place").alias("_spans")))
     return docs.join(spans, "_key", "left").select(*docs.columns, "_spans").drop("_key")
 
 
-def _judged(rows: pa.Table, resolve: Resolver) -> pa.RecordBatch:
-    """Runs of repeated windows among surroundings; those without their passage are repeats as a whole."""
-    known = np.asarray(rows["passage"].is_null())
-    keys, places = np.asarray(rows["_key"]), np.asarray(rows["place"])
-    open_ = np.flatnonzero(~known)
-    out = [(keys[known], places[known])]
-    if len(open_) > 1:
+def _judged(rows: pa.Table, units: Units, resolve: Resolver, parted: int | None) -> pa.RecordBatch:
+    """Runs of repeated windows among surroundings, and digests of windows that may have their like in another part.
+
+    Surroundings without their passage are repeats as a whole. ``parted`` is an anchor whose surroundings did not fit in
+    one part; others are known by their salts, or by an empty passage.
+    """
+    known, noted = np.asarray(rows["passage"].is_null()), np.asarray(pc.equal(pc.binary_length(rows["passage"]), 0).fill_null(False))
+    anchors, keys, places = (np.asarray(rows[c]) for c in ("anchor", "_key", "place"))
+    spread = np.unique(anchors[~known & (noted | (np.asarray(rows["salt"]) != 0) | (anchors == parted))])
+    open_ = np.flatnonzero(~known & ~noted)
+    out, digests = [(keys[known], places[known])], []
+    waiting = np.isin(anchors[open_], spread)
+    if len(open_) > 1 or waiting.any():
         found = Surroundings(keys[open_], places[open_] >> _BITS, places[open_] & _MOST, rows["passage"].take(pa.array(open_)).to_pylist())
         repeat = resolve(found)
         owner = np.repeat(np.arange(len(open_)), found.windows)
@@ -221,7 +252,14 @@ def _judged(rows: pa.Table, resolve: Resolver) -> pa.RecordBatch:
         first = np.flatnonzero(repeat & ~np.append(False, joined))
         last = np.flatnonzero(repeat & ~np.append(joined, False))
         out.append((found.keys[owner[first]], found.starts[owner[first]] + nth[first] << _BITS | last - first + 1))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["_key", "place"])
+        single = np.flatnonzero(~repeat & waiting[owner])
+        if len(single):
+            out.append((found.keys[owner[single]], found.starts[owner[single]] + nth[single] << _BITS | 1))
+            for own in np.split(single, np.flatnonzero(np.diff(owner[single])) + 1):
+                digests += units.digests(found.passages[owner[own[0]]], nth[own].tolist())
+    keys, places = (np.concatenate(c) for c in zip(*out, strict=True))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), pa.array(places), pa.array([None] * (len(keys) - len(digests)) + digests, pa.binary())], ["_key", "place", "digest"])
 
 
 def not_first(found: Surroundings, windows: np.ndarray, groups: np.ndarray) -> np.ndarray:

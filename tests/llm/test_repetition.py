@@ -79,6 +79,29 @@ def test_repeated_strings_and_phrases_match_brute_force(spark, odd_docs, sf0001,
         assert r["kept"] == " ".join(phrases[r["doc_id"]])
 
 
+@pytest.mark.parametrize("resolve_bytes", [1 << 12, 1 << 20])
+@pytest.mark.parametrize("words", [False, True])
+def test_a_line_that_many_different_pages_share(spark, words, resolve_bytes):
+    import numpy as np
+    from feedloom.llm.passages import Units, window_cover, with_repeats
+    from feedloom.llm.phrases import recurring_phrases
+    from feedloom.llm.substrings import repeated_strings
+    from tests.llm.conftest import prose
+    line = prose(1, 12)
+    # Most pages share the line alone, every fifth also what surrounds it in another; one partition holds few of them.
+    pages = [(i, f"{prose(i - i % 5 * (i % 7 == 0), 25)} {line} {prose(i, 25)}") for i in range(1500)]
+    frame = spark.createDataFrame([*pages, pages[3], (None, pages[4][1])], "doc_id long, text string").repartition(4)
+    units, resolve = (Units(20, 5, words=True), recurring_phrases) if words else (Units(100, 20, words=False), repeated_strings)
+    cut = WORD.findall if words else str.encode
+    kept = without_repeats(dict(pages), cut, units.size)
+    rows = with_repeats(frame, units, resolve, resolve_bytes=resolve_bytes).where("doc_id IS NOT NULL").collect()
+    assert len(rows) == 1501 and any(r["_spans"] for r in rows)
+    for r in rows:
+        own = cut(r["text"])
+        cover = window_cover(np.array(r["_spans"] or [], np.int64), units.size, len(own))
+        assert [u for u, gone in zip(own, cover, strict=True) if not gone] == kept[r["doc_id"]]
+
+
 def test_repeats_in_an_empty_table(no_docs):
     assert remove_repeated_strings(no_docs).count() == remove_recurring_phrases(no_docs).count() == 0
 
