@@ -15,9 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.llm.linear import fit_softmax, softmax
+from feedloom.llm.sampling import sample_rows
 from feedloom.llm.words import Texts, line_spans, span_hashes, text_blocks, window_hashes, word_spans
 from feedloom.sources.tables import read_table
 
@@ -231,5 +231,5 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of each row of ``documents``."""
     docs = read_table(spark, data_dir, "documents")
-    sample = docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].to_pylist()
-    return scan_licences(docs, train_licences(sample))
+    sample = sample_rows(docs.where("text IS NOT NULL").select("doc_id", "text"), SAMPLE_DOCUMENTS, "doc_id", docs.count())
+    return scan_licences(docs, train_licences(sample.toArrow()["text"].to_pylist()))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.linear import fit_softmax, softmax, with_bias
+from feedloom.llm.sampling import sample_rows
 from feedloom.sources.tables import read_table
 
 #: Most vectors that the parts and the classifier are learnt from.
@@ -138,7 +139,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: st
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
     length, total = lengths[0] if lengths else (1, 0)
     usable = usable.where(F.size("vector") == length)
-    sample = usable.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    sample = sample_rows(usable.select("id", "vector"), SAMPLE, "id", total).select("vector").toArrow()["vector"].combine_chunks()
     parts = min(MOST_PARTS, parts or math.ceil(total**0.5 / 8))
     router = Router.fit(_matrix(sample), parts, recall) if total else Router(np.zeros((2, 1)))
 

@@ -14,6 +14,16 @@ from feedloom.llm.toxicity import document_toxicity, score_toxicity, train_toxic
 from feedloom.sources.tables import read_table
 
 
+def test_samples_are_those_with_the_smallest_hashes(spark):
+    from pyspark.sql import functions as F
+    from feedloom.llm.sampling import sample_rows
+    rows = spark.range(20_000)
+    wanted = [r["id"] for r in rows.orderBy(F.xxhash64("id")).limit(50).collect()]
+    for total in (20_000, 100):
+        assert [r["id"] for r in sample_rows(rows, 50, "id", total).collect()] == wanted
+    assert sample_rows(rows.limit(0), 50, "id", 0).count() == 0
+
+
 def test_linear_models_separate_points():
     rng = np.random.default_rng(0)
     x = np.concatenate([rng.normal(-2, 1, (200, 3)), rng.normal(2, 1, (200, 3))])
