@@ -18,7 +18,7 @@ import datetime as dt
 import secrets
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ from feedloom.operators.contract import TableContract, with_defaults, with_surro
 from feedloom.sources.workspace import move_files, remove_work_dir
 
 
+# Between a table's name and a mark: its next version while that is written, and the version before.
+_NEXT, _BEFORE = "__NEXT_", "__BEFORE_"
+
+
 def _q(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
@@ -87,16 +91,26 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet")
         return name
 
-    def describe(self, target: str) -> DataFrame:
-        """The table's columns as the catalog stores them: ordinal, column_name, data_type."""
-        rows = self.spark.sql(f"DESCRIBE TABLE {self.table(target)}").collect()
-        out = []
-        for r in rows:
+    def column_types(self, target: str) -> dict[str, str]:
+        """The table's columns in order, with their types as the catalog stores them."""
+        out = {}
+        for r in self.spark.sql(f"DESCRIBE TABLE {self.table(target)}").collect():
             if not r["col_name"] or r["col_name"].startswith("#"):
                 break
-            out.append((target, len(out) + 1, r["col_name"], r["data_type"]))
+            out[r["col_name"]] = r["data_type"]
+        return out
+
+    def describe(self, target: str) -> DataFrame:
+        """The table's columns as the catalog stores them: ordinal, column_name, data_type."""
+        out = [(target, nth, name, kind) for nth, (name, kind) in enumerate(self.column_types(target).items(), 1)]
         return self.spark.createDataFrame(out, "target_table string, ordinal int, column_name string, data_type string")
 
+    def is_declared_as(self, contract: TableContract) -> bool:
+        """Whether the stored table has the columns, types and defaults of ``contract``, in its order."""
+        defaults = [f.metadata.get("CURRENT_DEFAULT") for f in self.read(contract.name).schema]
+        stored = [(n.lower(), kind, d) for (n, kind), d in zip(self.column_types(contract.name).items(), defaults, strict=True)]
+        return stored == [(c.name.lower(), c.spark_type, _sql_default(c.default_expr) if c.default_expr else None) for c in contract.columns]
+
     def read(self, target: str) -> DataFrame:
         return self.spark.table(self.table(target))
 
@@ -159,6 +173,44 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 
+    def redeclare(self, rows: DataFrame, contract: TableContract) -> str:
+        """Give the table a new declaration and ``rows``, which may derive from it, as its content.
+
+        The new table is written in full under another name, and then takes the
+        old one's place.  The old table stays, under the name that is returned.
+        """
+        mark = uuid.uuid4().hex[:12]
+        following = replace(contract, name=f"{contract.name}{_NEXT}{mark}")
+        self.create(following)
+        try:
+            staged = self.stage(rows, following.name)
+            try:
+                self.publish(staged, following.name)
+            finally:
+                remove_work_dir(self.spark, staged)
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.table(following.name)}")
+            raise
+        before = f"{contract.name}{_BEFORE}{mark}"
+        self._rename(contract.name, before)
+        self._rename(following.name, contract.name)
+        return before
+
+    def finish_redeclaration(self, target: str) -> None:
+        """Complete a change of declaration that was stopped after the old table had left its place."""
+        if self.exists(target) or not self.spark.catalog.databaseExists(self.namespace(target)):
+            return
+        table = target.split(".")[2].lower()
+        names = {r["tableName"].lower() for r in self.spark.sql(f"SHOW TABLES IN {_q(self.namespace(target))}").collect()}
+        for name in names:
+            mark = name.removeprefix(f"{table}{_NEXT}".lower())
+            if mark != name and f"{table}{_BEFORE}{mark}".lower() in names:
+                self._rename(f"{target}{_NEXT}{mark}", target)
+                return
+
+    def _rename(self, target: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table(target)} RENAME TO {self.table(new)}")
+
 
 def append_external(rows: DataFrame, contract: TableContract, url: str, table: str, options: dict, at: dt.datetime | None = None,
                     fmt: str = "jdbc") -> None:
