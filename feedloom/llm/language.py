@@ -13,10 +13,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.linear import fit_svm
+from feedloom.llm.sampling import sample_groups
 from feedloom.llm.words import Texts, text_blocks
 from feedloom.sources.tables import read_table
 
@@ -132,8 +133,8 @@ def train_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     Only the sample's feature frequencies reach Spark's driver.
     """
     usable = docs.where(F.col(lang).isNotNull() & has_letter(F.col(text)))
-    nth = F.row_number().over(Window.partitionBy(lang).orderBy(F.xxhash64(key), key))
-    chosen = usable.select(key, lang).withColumn("nth", nth).where(F.col("nth") <= per_language).select(key).distinct()
+    sizes = docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("group")).count()
+    chosen = sample_groups(usable, per_language, key, lang, sizes).distinct().withColumnRenamed("key", key)
     sample = usable.join(F.broadcast(chosen), key, "left_semi").select(lang, text)
     found = sample.mapInArrow(_profiles, "lang string, profile binary").toArrow()
     if not len(found):

@@ -24,6 +24,15 @@ def test_samples_are_those_with_the_smallest_hashes(spark):
     assert sample_rows(rows.limit(0), 50, "id", 0).count() == 0
 
 
+def test_samples_of_groups_are_those_with_the_smallest_hashes(spark):
+    from pyspark.sql import functions as F
+    from feedloom.llm.sampling import sample_groups
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id % 100 = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'b' ELSE 'a' END AS kind")
+    sizes = rows.groupBy(F.col("kind").alias("group")).count()
+    wanted = [r["id"] for k in ("a", "b", "rare") for r in rows.where(F.col("kind") == k).orderBy(F.xxhash64("id")).limit(60).collect()]
+    assert sorted(r["key"] for r in sample_groups(rows, 60, "id", "kind", sizes).collect()) == sorted(wanted)
+
+
 def test_linear_models_separate_points():
     rng = np.random.default_rng(0)
     x = np.concatenate([rng.normal(-2, 1, (200, 3)), rng.normal(2, 1, (200, 3))])
