@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,6 +92,17 @@ def test_resent_files_exact(spark):
     assert got == {2: 1, 3: 1, 8: 7}
 
 
+def test_resent_files_shuffles_no_text(spark):
+    files = spark.createDataFrame([(i, "f", "A", dt.datetime(2025, 1, i)) for i in (1, 2, 3)], "file_id long, feed_name string, header string, arrived_at timestamp_ntz")
+    # Three files of several parts; the last line of the third differs.
+    lines = spark.range(30_000).selectExpr("id % 3 + 1 AS file_id", "id div 3 AS line_no", "if(id = 29999, 'x', 'text') AS own_text")
+    found = resent_files(files, lines, ["own_text"])
+    assert [tuple(r) for r in found.collect()] == [(2, 1)]
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\n(?:Input|Output)[^\n]*", plan)
+    assert shuffled and not any("own_text" in s for s in shuffled)
+
+
 def test_config_validation(spark):
     good = {"snowflake_db": "D", "snowflake_schema": "S", "snowflake_table": "T", "sfWarehouse": "W", "sfRole": "R",
             "rename_cols": {"Behavioral Data": "BEHAVIOR", "BEHAVIOR": "BD", "insurance products owned": "IPO"},
