@@ -113,6 +113,14 @@ def test_conform_splits_every_row_once(spark):
     assert rej[4] == ["AGE:width"]
 
 
+def test_conform_converts_each_value_once(spark):
+    contract = TableContract("D.S.T", (ColumnSpec("AMOUNT", 1, "NUMBER(38,0)"), ColumnSpec("NAME", 2, "VARCHAR(3)")))
+    tagged = conform(spark.createDataFrame([("1", "a"), ("x", "long")], "AMOUNT string, NAME string"), contract, ()).tagged
+    assert sorted((r["_ok"], r["reasons"]) for r in tagged.collect()) == [(False, ["AMOUNT:cast", "NAME:width"]), (True, [])]
+    # The conversion stands once in the plan, and not again in every check of its result.
+    assert tagged._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 1
+
+
 def test_not_null_is_a_violation(spark):
     strict = TableContract("DB.S.U", (ColumnSpec("A", 1, "VARCHAR(4)", False), ColumnSpec("B", 2, "VARCHAR(4)")))
     df = spark.createDataFrame([(1, None, "x"), (2, "a", None)], "k long, A string, B string")
